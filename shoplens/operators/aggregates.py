@@ -77,3 +77,42 @@ def global_running_sum(df: DataFrame, value: str, order: Sequence[Column], out:
     return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(out, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_local", "_offset"))
+
+
+def running_sum_by_key(df: DataFrame, key: str, order: Sequence[str], value: str,
+                       out: str, seq_out: str | None = None) -> DataFrame:
+    """Per ``key``, the running sum of ``value`` (and optionally the 1-based position) in
+    ``order`` (a total order within the key).
+
+    A plain window partitioned by key puts a hot key's rows into one task. Instead the rows are
+    range-partitioned by (key, order), so a hot key spreads over many partitions; each partition
+    computes local running sums, and per (partition, key) totals, a table of at most one row per
+    partition and key, give each partition the sums of the earlier partitions."""
+    from shoplens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    cols = [F.col(key)] + [F.col(c) for c in order]
+    ranged = (df.repartitionByRange(*cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    within = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = (ranged.withColumn("_local", F.sum(value).over(within))
+             .withColumn("_local_n", F.count(F.lit(1)).over(within)))
+    totals = ranged.groupBy("_pid", key).agg(F.sum(value).alias("_pt"),
+                                             F.count(F.lit(1)).alias("_pn"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", key,
+                            F.coalesce(F.sum("_pt").over(before), F.lit(0)).alias("_off"),
+                            F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_off_n"))
+    result = (local.join(offsets, ["_pid", key])
+              .withColumn(out, F.col("_off") + F.col("_local")))
+    if seq_out:
+        result = result.withColumn(seq_out, (F.col("_off_n") + F.col("_local_n")).cast("int"))
+    return result.drop("_pid", "_local", "_local_n", "_off", "_off_n")
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """1-based position of every row in ``order`` (a total order) without a single-partition
+    window: a running count over range partitions."""
+    counted = global_running_sum(df.withColumn("_one", F.lit(1)), "_one", order, out)
+    return counted.withColumn(out, F.col(out).cast("long")).drop("_one")

@@ -71,3 +71,139 @@ top_cities_job = _report("top_cities")
 order_status_share_job = _report("order_status_share")
 top_product_weights_job = _report("top_product_weights")
 monthly_sales_job = _report("monthly_sales")
+
+
+# -- calendar, customer, place and catalog reports ---------------------------------------------
+
+from shoplens.plans import audits, calendar, catalog_reports, customers, places  # noqa: E402
+
+
+def _typed(spark: SparkSession, root: str) -> DataFrame:
+    return sales_tables.type_order_lines(read_order_lines(spark, root))
+
+
+def category_monthly_sales_job(spark, root):
+    return calendar.category_monthly_sales(_fact_and_catalog(spark, root)[0])
+
+
+def average_order_value_by_month_job(spark, root):
+    return calendar.average_order_value_by_month(_typed(spark, root))
+
+
+def basket_size_distribution_job(spark, root):
+    return calendar.basket_size_distribution(_typed(spark, root))
+
+
+def rolling_category_sales_job(spark, root):
+    return calendar.rolling_category_sales(_fact_and_catalog(spark, root)[0])
+
+
+def product_rank_in_category_job(spark, root):
+    return calendar.product_rank_in_category(_fact_and_catalog(spark, root)[0])
+
+
+def top_products_per_month_job(spark, root):
+    return calendar.top_products_per_month(_fact_and_catalog(spark, root)[0])
+
+
+def pareto_product_classes_job(spark, root):
+    return calendar.pareto_product_classes(_fact_and_catalog(spark, root)[0])
+
+
+def status_by_month_job(spark, root):
+    return calendar.status_by_month(_fact_and_catalog(spark, root)[0])
+
+
+def weekday_hour_heatmap_job(spark, root):
+    return calendar.weekday_hour_heatmap(_fact_and_catalog(spark, root)[0])
+
+
+def late_order_lines_job(spark, root):
+    return calendar.late_order_lines(read_order_lines(spark, root))
+
+
+def customer_order_summary_job(spark, root):
+    return customers.customer_order_summary(_typed(spark, root))
+
+
+def rfm_scores_job(spark, root):
+    return customers.rfm_scores(_typed(spark, root), read_order_lines(spark, root))
+
+
+def customer_cohort_retention_job(spark, root):
+    return customers.customer_cohort_retention(_typed(spark, root))
+
+
+def new_vs_returning_customers_job(spark, root):
+    return customers.new_vs_returning_customers(_typed(spark, root))
+
+
+def customer_running_spend_job(spark, root):
+    return customers.customer_running_spend(_typed(spark, root))
+
+
+def city_sales_normalized_job(spark, root):
+    return places.city_sales_normalized(_fact_and_catalog(spark, root)[0])
+
+
+def payment_mix_by_state_job(spark, root):
+    return places.payment_mix_by_state(_fact_and_catalog(spark, root)[0])
+
+
+def state_to_state_flows_job(spark, root):
+    return places.state_to_state_flows(_fact_and_catalog(spark, root)[0])
+
+
+def installment_distribution_job(spark, root):
+    return places.installment_distribution(_fact_and_catalog(spark, root)[0])
+
+
+def seller_performance_job(spark, root):
+    return places.seller_performance(_fact_and_catalog(spark, root)[0])
+
+
+def category_level_rollup_job(spark, root):
+    return catalog_reports.category_level_rollup(_fact_and_catalog(spark, root)[0])
+
+
+def products_never_sold_job(spark, root):
+    catalog = sales_tables.dedup_catalog(read_product_records(spark, root))
+    return catalog_reports.products_never_sold(catalog, read_order_lines(spark, root))
+
+
+def orders_missing_product_job(spark, root):
+    return catalog_reports.orders_missing_product(read_order_lines(spark, root),
+                                                  read_product_records(spark, root))
+
+
+def price_band_sales_job(spark, root):
+    return catalog_reports.price_band_sales(_fact_and_catalog(spark, root)[0])
+
+
+def free_shipping_share_job(spark, root):
+    return catalog_reports.free_shipping_share(_fact_and_catalog(spark, root)[0])
+
+
+def catalog_field_profile_job(spark, root):
+    return catalog_reports.catalog_field_profile(read_product_records(spark, root))
+
+
+def catalog_conflicts_job(spark, root):
+    return catalog_reports.catalog_conflicts(read_product_records(spark, root))
+
+
+def product_name_collisions_job(spark, root):
+    catalog = sales_tables.dedup_catalog(read_product_records(spark, root))
+    return catalog_reports.product_name_collisions(catalog)
+
+
+def category_path_mismatches_job(spark, root):
+    return catalog_reports.category_path_mismatches(read_product_records(spark, root))
+
+
+def validate_order_lines_job(spark, root):
+    return audits.validate_order_lines(read_order_lines(spark, root))
+
+
+def duplicate_order_lines_job(spark, root):
+    return audits.duplicate_order_lines(read_order_lines(spark, root))

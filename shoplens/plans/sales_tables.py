@@ -233,3 +233,6 @@ FACT_WITH_TS_CTE = (f"WITH fact AS (SELECT *, {_iso_ts_sql('timestamp')} AS orde
 TYPED_WITH_TS_CTE = (f"WITH typed AS (SELECT *, {_iso_ts_sql('timestamp')} AS order_ts "
                      f"FROM ({TYPED_ORDER_LINES_SQL}))")
 MONEY_PLAIN_SQL = _money_sql
+
+# The moment of a raw order time text (no null-token step): normalized, then read.
+RAW_ORDER_TS_SQL = _iso_ts_sql(_norm_ts_sql("timestamp"))
