@@ -23,3 +23,16 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str],
             .groupBy(key)
             .agg(F.min_by(record, rank).alias("_kept"))
             .select("_kept.*"))
+
+
+def last_per_key(df: DataFrame, key: str, order_by: Sequence[str],
+                 keep: Sequence[str] | None = None) -> DataFrame:
+    """One whole row per non-null ``key``: the row that is largest by ``order_by`` (the latest
+    version of a file, say). A partially aggregated ``max_by``, like ``first_per_key``."""
+    keep = list(keep) if keep is not None else list(df.columns)
+    record = F.struct(*[F.col(c) for c in keep])
+    rank = F.struct(*[F.col(c) for c in order_by])
+    return (df.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.max_by(record, rank).alias("_kept"))
+            .select("_kept.*"))

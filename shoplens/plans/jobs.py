@@ -207,3 +207,55 @@ def validate_order_lines_job(spark, root):
 
 def duplicate_order_lines_job(spark, root):
     return audits.duplicate_order_lines(read_order_lines(spark, root))
+
+
+# -- landed files and bucket listings ------------------------------------------------------------
+
+from shoplens.plans import landing_jobs  # noqa: E402
+from shoplens.sources import landing as landing_source  # noqa: E402
+from shoplens.sources import listings  # noqa: E402
+from shoplens.sources.tables import read_landing_files, read_object_listings  # noqa: E402
+
+
+def scan_orders_csv_job(spark, root):
+    return landing_source.scan_orders_csv(read_landing_files(spark, root))
+
+
+def scan_products_json_job(spark, root):
+    return landing_source.scan_products_json(read_landing_files(spark, root))
+
+
+def scan_rejects_job(spark, root):
+    return landing_source.scan_rejects(read_landing_files(spark, root))
+
+
+def ingest_landing_orders_job(spark, root):
+    return landing_jobs.current_order_lines(read_order_lines(spark, root),
+                                            read_landing_files(spark, root))
+
+
+def refresh_catalog_from_drops_job(spark, root):
+    return landing_jobs.refresh_catalog_from_drops(read_product_records(spark, root),
+                                                   read_landing_files(spark, root))
+
+
+def late_file_alerts_job(spark, root):
+    return landing_jobs.late_file_alerts(read_order_lines(spark, root),
+                                         read_landing_files(spark, root))
+
+
+def catalog_history_scd2_job(spark, root):
+    return landing_jobs.catalog_history_scd2(read_product_records(spark, root),
+                                             read_landing_files(spark, root))
+
+
+def list_source_files_job(spark, root):
+    return listings.list_source_files(read_object_listings(spark, root))
+
+
+def sync_bucket_objects_job(spark, root):
+    return listings.sync_bucket_objects(read_object_listings(spark, root))
+
+
+def object_change_history_job(spark, root):
+    return listings.object_change_history(read_object_listings(spark, root))
