@@ -259,3 +259,57 @@ def sync_bucket_objects_job(spark, root):
 
 def object_change_history_job(spark, root):
     return listings.object_change_history(read_object_listings(spark, root))
+
+
+# -- baskets, clusters and sketches ---------------------------------------------------------------
+
+from shoplens.plans import approximate, catalog_clusters, market_basket  # noqa: E402
+
+
+def product_copurchase_pairs_job(spark, root):
+    return market_basket.product_copurchase_pairs(read_order_lines(spark, root))
+
+
+def association_rules_job(spark, root):
+    return market_basket.association_rules(read_order_lines(spark, root))
+
+
+def frequent_itemsets_job(spark, root):
+    return market_basket.frequent_itemsets(read_order_lines(spark, root))
+
+
+def product_duplicate_clusters_job(spark, root):
+    return catalog_clusters.product_duplicate_clusters(read_product_records(spark, root))
+
+
+def approx_monthly_customers_job(spark, root):
+    return approximate.approx_monthly_customers(_typed(spark, root))
+
+
+def approx_top_products_job(spark, root):
+    return approximate.approx_top_products(_typed(spark, root))
+
+
+def approx_payment_quantiles_job(spark, root):
+    return approximate.approx_payment_quantiles(_typed(spark, root))
+
+
+# -- models ------------------------------------------------------------------------------------
+
+from shoplens.plans import models  # noqa: E402
+
+
+def rating_prediction_job(spark, root):
+    return models.rating_prediction(_typed(spark, root))
+
+
+def customer_segments_job(spark, root):
+    return models.customer_segments(_typed(spark, root), read_order_lines(spark, root))
+
+
+def category_demand_forecast_job(spark, root):
+    return models.category_demand_forecast(_typed(spark, root))
+
+
+def product_recommendations_job(spark, root):
+    return models.product_recommendations(_fact_and_catalog(spark, root)[0])
