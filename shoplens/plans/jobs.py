@@ -313,3 +313,43 @@ def category_demand_forecast_job(spark, root):
 
 def product_recommendations_job(spark, root):
     return models.product_recommendations(_fact_and_catalog(spark, root)[0])
+
+
+# -- publishing, exports and incremental refresh -----------------------------------------------
+
+from shoplens.plans import exports, incremental, refresh  # noqa: E402
+from shoplens.session import scratch_dir  # noqa: E402
+
+
+def build_sales_tables_job(spark, root):
+    """Build and publish catalog, orders and fact; return the published fact."""
+    out = scratch_dir(spark, "sales-tables")
+    tables = sales_tables.build_sales_tables(read_order_lines(spark, root),
+                                             read_product_records(spark, root))
+    run_dir = f"{out}/runs/{refresh.new_run_id()}"
+    for name in refresh.TABLES:
+        getattr(tables, name).write.mode("overwrite").parquet(f"{run_dir}/{name}")
+    return spark.read.parquet(f"{run_dir}/fact")
+
+
+def refresh_reports_job(spark, root):
+    return refresh.refresh_reports(spark, read_order_lines(spark, root),
+                                   read_product_records(spark, root),
+                                   scratch_dir(spark, "reports"))
+
+
+def export_catalog_csv_job(spark, root):
+    catalog = sales_tables.dedup_catalog(read_product_records(spark, root))
+    return exports.export_and_read_back(catalog, scratch_dir(spark, "catalog-csv"))
+
+
+def export_fact_csv_job(spark, root):
+    return exports.export_and_read_back(_fact_and_catalog(spark, root)[0],
+                                        scratch_dir(spark, "fact-csv"))
+
+
+def refresh_after_drops_job(spark, root):
+    return incremental.refresh_after_drops(spark, read_order_lines(spark, root),
+                                           read_product_records(spark, root),
+                                           read_landing_files(spark, root),
+                                           scratch_dir(spark, "incremental"))
