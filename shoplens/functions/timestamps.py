@@ -11,13 +11,16 @@ DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{
 ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _parse(text: Column, pattern: str, order: tuple[int, ...], seconds: bool) -> Column:
+    """Check ``text`` against ``pattern`` once, then split it at '-', ' ' and ':' and build the
+    moment from the parts (``order`` gives the positions of year, month, day, hour, minute)."""
+    parts = F.split(text, "[- :]")
 
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
 
-def _parse(text: Column, pattern: str, order: tuple[int, ...], seconds: bool) -> Column:
-    year, month, day, hour, minute = (_int_group(text, pattern, i) for i in order)
-    sec = _int_group(text, pattern, 6) if seconds else F.lit(0)
+    year, month, day, hour, minute = (part(i) for i in order)
+    sec = part(5) if seconds else F.lit(0)
     return F.when(
         text.rlike(pattern),
         F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute,
@@ -29,20 +32,22 @@ def parse_day_first(col: Column) -> Column:
     """Day-first text (runs of white space count as one space) to a timestamp_ntz, null if it
     is not a real calendar moment."""
     squeezed = F.regexp_replace(col, r"\s+", " ")
-    return _parse(squeezed, DAY_FIRST_PATTERN, (3, 2, 1, 4, 5), seconds=False)
+    return _parse(squeezed, DAY_FIRST_PATTERN, (2, 1, 0, 3, 4), seconds=False)
 
 
 def read_iso_timestamp(col: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text to a timestamp_ntz, null when it is not a real moment."""
-    return _parse(col, ISO_PATTERN, (1, 2, 3, 4, 5), seconds=True)
+    return _parse(col, ISO_PATTERN, (0, 1, 2, 3, 4), seconds=True)
 
 
 def normalize_timestamp(col: Column) -> Column:
     """Day-first text rewritten as 'yyyy-MM-dd HH:mm:ss'; unreadable text is kept unchanged."""
-    parsed = parse_day_first(col)
-    return F.coalesce(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss"), col)
+    return F.coalesce(F.date_format(parse_day_first(col), "yyyy-MM-dd HH:mm:ss"), col)
 
 
 def order_ts(col: Column) -> Column:
-    """The moment of a raw order time: the normalized text read as 'yyyy-MM-dd HH:mm:ss'."""
-    return read_iso_timestamp(normalize_timestamp(col))
+    """The moment of a raw order time: the normalized text read as 'yyyy-MM-dd HH:mm:ss'.
+
+    When the text is day-first the normalized form is exactly that moment; otherwise the text
+    is kept as it is and read as 'yyyy-MM-dd HH:mm:ss' directly."""
+    return F.coalesce(parse_day_first(col), read_iso_timestamp(col))
