@@ -12,8 +12,13 @@ ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2
 
 
 def _parse(text: Column, pattern: str, order: tuple[int, ...], seconds: bool) -> Column:
-    """Check ``text`` against ``pattern`` once, then split it at '-', ' ' and ':' and build the
-    moment from the parts (``order`` gives the positions of year, month, day, hour, minute)."""
+    """Split ``text`` at '-', ' ' and ':', build the moment from the parts (``order`` gives the
+    positions of year, month, day, hour, minute) and keep it only if ``text`` has the exact
+    shape of ``pattern``.
+
+    The moment is built unconditionally (every step is a ``try_`` form, so bad text gives null)
+    and appears in the condition as well as the result: that lets subexpression elimination
+    compute the split and the moment once per row instead of once per use."""
     parts = F.split(text, "[- :]")
 
     def part(i: int) -> Column:
@@ -21,11 +26,9 @@ def _parse(text: Column, pattern: str, order: tuple[int, ...], seconds: bool) ->
 
     year, month, day, hour, minute = (part(i) for i in order)
     sec = part(5) if seconds else F.lit(0)
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute,
-                                 secs=sec),
-    )
+    moment = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour,
+                                      mins=minute, secs=sec)
+    return F.when(moment.isNotNull() & text.rlike(pattern), moment)
 
 
 def parse_day_first(col: Column) -> Column:
@@ -36,8 +39,15 @@ def parse_day_first(col: Column) -> Column:
 
 
 def read_iso_timestamp(col: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text to a timestamp_ntz, null when it is not a real moment."""
-    return _parse(col, ISO_PATTERN, (0, 1, 2, 3, 4), seconds=True)
+    """'yyyy-MM-dd HH:mm:ss' text to a timestamp_ntz, null when it is not a real moment. The
+    fields sit at fixed positions, so plain substrings pick them out."""
+
+    def field(start: int, length: int) -> Column:
+        return F.substring(col, start, length).try_cast("int")
+
+    moment = F.try_make_timestamp_ntz(years=field(1, 4), months=field(6, 2), days=field(9, 2),
+                                      hours=field(12, 2), mins=field(15, 2), secs=field(18, 2))
+    return F.when(moment.isNotNull() & col.rlike(ISO_PATTERN), moment)
 
 
 def normalize_timestamp(col: Column) -> Column:

@@ -17,12 +17,16 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str],
     its rows. ``order_by`` must identify a row within a key for the result to be deterministic.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c not in order_by]
-    record = F.struct(*[F.col(c) for c in keep])
+    fields = [c for c in keep if c != key]
+    record = F.struct(*[F.col(c) for c in fields])
     rank = F.struct(*[F.col(c) for c in order_by])
+    # The key comes from the grouping column, so a consumer that needs only the keys lets the
+    # optimizer drop the min_by aggregate (and the wide columns it reads) altogether.
     return (df.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min_by(record, rank).alias("_kept"))
-            .select("_kept.*"))
+            .select(*[(F.col(key) if c == key else F.col("_kept").getField(c).alias(c))
+                      for c in keep]))
 
 
 def last_per_key(df: DataFrame, key: str, order_by: Sequence[str],

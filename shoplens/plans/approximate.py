@@ -6,18 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import comma_amount, read_iso_timestamp
+from shoplens.functions import comma_amount
+from shoplens.plans.sales_tables import with_order_time
 from shoplens.operators.aggregates import with_total
 
 
 def approx_monthly_customers(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct customers per month from a HyperLogLog++ sketch (relative standard deviation
     ``rsd``); sketches are merged across tasks, never the customer ids themselves."""
-    rows = (typed.withColumn("order_ts", read_iso_timestamp(F.col("timestamp")))
-            .where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull()))
+    rows = with_order_time(typed)
     return (rows.groupBy(F.trunc(F.col("order_ts").cast("date"), "month").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("customers_estimate")))
+                 .alias("customers_estimate"),
+                 F.count("customer_id").alias("_with_customer"))
+            .where(F.col("month").isNotNull() & (F.col("_with_customer") > 0))
+            .drop("_with_customer"))
 
 
 def approx_top_products(typed: DataFrame, share: float = 0.01) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import comma_amount, order_ts, read_iso_timestamp
+from shoplens.functions import comma_amount, order_ts
 from shoplens.operators.aggregates import global_running_sum, sum_or_zero, with_share
 from shoplens.plans.sales_tables import (
+    with_order_time,
     FACT_WITH_TS_CTE,
     MONEY_PLAIN_SQL,
     RAW_ORDER_TS_SQL,
@@ -21,7 +22,7 @@ STATUS_COLUMNS = ["delivered", "shipped", "canceled", "unavailable", "invoiced",
 
 
 def _timed(df: DataFrame) -> DataFrame:
-    return df.withColumn("order_ts", read_iso_timestamp(F.col("timestamp")))
+    return with_order_time(df)
 
 
 def _month(col: str = "order_ts"):
@@ -30,12 +31,11 @@ def _month(col: str = "order_ts"):
 
 def category_monthly_sales(fact: DataFrame) -> DataFrame:
     """Lines, quantity and decimal-comma revenue per order category and month."""
-    rows = _timed(fact).where(F.col("product_category").isNotNull()
-                              & F.col("order_ts").isNotNull())
-    return (rows.groupBy("product_category", _month().alias("month"))
+    return (_timed(fact).groupBy("product_category", _month().alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  sum_or_zero("quantity").cast("bigint").alias("total_quantity"),
-                 sum_or_zero(comma_amount(F.col("price_MRP"))).cast("double").alias("revenue")))
+                 sum_or_zero(comma_amount(F.col("price_MRP"))).cast("double").alias("revenue"))
+            .where(F.col("product_category").isNotNull() & F.col("month").isNotNull()))
 
 
 def average_order_value_by_month(typed: DataFrame) -> DataFrame:
@@ -65,10 +65,10 @@ def rolling_category_sales(fact: DataFrame) -> DataFrame:
 
     The window runs over daily aggregates (at most one row per category and day), so its
     partitions stay small whatever the line volume."""
-    rows = _timed(fact).where(F.col("product_category").isNotNull()
-                              & F.col("order_ts").isNotNull())
-    daily = (rows.groupBy("product_category", F.col("order_ts").cast("date").alias("day"))
-             .agg(F.count(F.lit(1)).alias("daily_lines")))
+    daily = (_timed(fact)
+             .groupBy("product_category", F.col("order_ts").cast("date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("daily_lines"))
+             .where(F.col("product_category").isNotNull() & F.col("day").isNotNull()))
     trailing = (Window.partitionBy("product_category")
                 .orderBy(F.unix_date("day")).rangeBetween(-29, 0))
     return daily.withColumn("rolling_30d_lines", F.sum("daily_lines").over(trailing))
@@ -86,9 +86,9 @@ def product_rank_in_category(fact: DataFrame) -> DataFrame:
 def top_products_per_month(fact: DataFrame, k: int = 3) -> DataFrame:
     """The k products with the most lines in each month. ``row_number() <= k`` plans as a
     group limit applied before the shuffle, so a busy month sends k rows per task."""
-    counts = (_timed(fact).where(F.col("order_ts").isNotNull())
-              .groupBy(_month().alias("month"), "product_id")
-              .agg(F.count(F.lit(1)).alias("lines")))
+    counts = (_timed(fact).groupBy(_month().alias("month"), "product_id")
+              .agg(F.count(F.lit(1)).alias("lines"))
+              .where(F.col("month").isNotNull()))
     pos = Window.partitionBy("month").orderBy(F.desc("lines"), F.asc("product_id"))
     return (counts.withColumn("position", F.row_number().over(pos).cast("int"))
             .where(F.col("position") <= k)
@@ -116,17 +116,17 @@ def pareto_product_classes(fact: DataFrame) -> DataFrame:
 
 def status_by_month(fact: DataFrame) -> DataFrame:
     """Monthly line counts per order status, one column per known status plus ``other``."""
-    rows = _timed(fact).where(F.col("order_ts").isNotNull())
     status = F.col("order_status")
     counts = [F.count_if(status == F.lit(s)).alias(s) for s in STATUS_COLUMNS]
     other = F.count_if(status.isNull() | ~status.isin(STATUS_COLUMNS)).alias("other")
-    return rows.groupBy(_month().alias("month")).agg(*counts, other)
+    return (_timed(fact).groupBy(_month().alias("month")).agg(*counts, other)
+            .where(F.col("month").isNotNull()))
 
 
 def weekday_hour_heatmap(fact: DataFrame) -> DataFrame:
     """Lines and distinct orders for each of the 168 (weekday 1 = Monday, hour) cells."""
-    rows = _timed(fact).where(F.col("order_ts").isNotNull())
-    counts = (rows.groupBy((F.weekday("order_ts") + 1).cast("int").alias("weekday"),
+    # Lines without a time group under null keys, which match no cell of the grid.
+    counts = (_timed(fact).groupBy((F.weekday("order_ts") + 1).cast("int").alias("weekday"),
                            F.hour("order_ts").cast("int").alias("hour"))
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_distinct("order_id").alias("orders")))

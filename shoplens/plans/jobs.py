@@ -13,9 +13,10 @@ from shoplens.sources.tables import read_order_lines, read_product_records
 
 
 def _fact_and_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    tables = sales_tables.build_sales_tables(read_order_lines(spark, root),
-                                             read_product_records(spark, root))
-    return tables.fact, tables.catalog
+    """The fact (with each line's ``order_ts`` for time-based reports) and the catalog."""
+    catalog = sales_tables.dedup_catalog(read_product_records(spark, root))
+    fact = sales_tables.build_fact(read_order_lines(spark, root), catalog, with_time=True)
+    return fact, catalog
 
 
 # -- tables ------------------------------------------------------------------------------------
@@ -46,7 +47,7 @@ def filter_known_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_job(spark: SparkSession, root: str) -> DataFrame:
-    return _fact_and_catalog(spark, root)[0]
+    return _fact_and_catalog(spark, root)[0].select(*sales_tables.FACT_COLUMNS)
 
 
 # -- the eleven reports ------------------------------------------------------------------------
@@ -79,7 +80,7 @@ from shoplens.plans import audits, calendar, catalog_reports, customers, places
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
-    return sales_tables.type_order_lines(read_order_lines(spark, root))
+    return sales_tables.type_order_lines(read_order_lines(spark, root), with_time=True)
 
 
 def category_monthly_sales_job(spark, root):
@@ -344,8 +345,7 @@ def export_catalog_csv_job(spark, root):
 
 
 def export_fact_csv_job(spark, root):
-    return exports.export_and_read_back(_fact_and_catalog(spark, root)[0],
-                                        scratch_dir(spark, "fact-csv"))
+    return exports.export_and_read_back(fact_job(spark, root), scratch_dir(spark, "fact-csv"))
 
 
 def refresh_after_drops_job(spark, root):

@@ -39,9 +39,12 @@ FACT_CATALOG_COLUMNS = [("rating_y" if c == "rating" else c) for c in CATALOG_CO
 FACT_COLUMNS = FACT_ORDER_COLUMNS + FACT_CATALOG_COLUMNS
 
 
-def type_order_lines(lines: DataFrame) -> DataFrame:
+def type_order_lines(lines: DataFrame, with_time: bool = False) -> DataFrame:
     """Null tokens to null in every export column, integer and number columns typed, timestamp
-    rewritten to its normalized text; ids and money stay text. ``src_file`` is kept."""
+    rewritten to its normalized text; ids and money stay text. ``src_file`` is kept.
+
+    ``with_time`` appends ``order_ts``, the line's moment, parsed from the raw text directly
+    (cheaper than re-reading the normalized text, and what every time-based report needs)."""
     cols = []
     for c in ORDER_COLUMNS:
         v = null_tokens_to_null(F.col(c))
@@ -53,6 +56,8 @@ def type_order_lines(lines: DataFrame) -> DataFrame:
             v = normalize_timestamp(v)
         cols.append(v.alias(c))
     extra = [F.col(c) for c in lines.columns if c not in ORDER_COLUMNS]
+    if with_time:
+        extra.append(order_ts(null_tokens_to_null(F.col("timestamp"))).alias("order_ts"))
     return lines.select(*cols, *extra)
 
 
@@ -102,18 +107,20 @@ def filter_known_products(lines: DataFrame, records: DataFrame) -> DataFrame:
                            else F.col(c)) for c in ORDER_COLUMNS])
 
 
-def build_fact(lines: DataFrame, catalog: DataFrame, keep_source: bool = False) -> DataFrame:
+def build_fact(lines: DataFrame, catalog: DataFrame, keep_source: bool = False,
+               with_time: bool = False) -> DataFrame:
     """Typed, status-corrected order lines joined many-to-one to their catalog record.
 
     A plain inner equi-join: the catalog has no size bound, so the planner picks the strategy
     and adaptive execution splits the hot product's partition. ``keep_source`` appends the
-    line's ``src_file`` (used by incremental refreshes)."""
-    typed = fix_order_status(type_order_lines(lines))
+    line's ``src_file`` (used by incremental refreshes); ``with_time`` appends ``order_ts``
+    (used by the time-based reports; unused columns are pruned away)."""
+    typed = fix_order_status(type_order_lines(lines, with_time=with_time))
     left = typed.withColumnRenamed("rating", "rating_x")
     right = catalog.select(*[F.col(c).alias("rating_y" if c == "rating" else c)
                              for c in CATALOG_COLUMNS])
     joined = left.join(right, F.col("product_id") == F.col("objectID"), "inner")
-    cols = FACT_COLUMNS + (["src_file"] if keep_source else [])
+    cols = FACT_COLUMNS + (["src_file"] if keep_source else []) + (["order_ts"] if with_time else [])
     return joined.select(*cols)
 
 
@@ -132,9 +139,12 @@ def build_sales_tables(lines: DataFrame, records: DataFrame) -> SalesTables:
                        fact=build_fact(lines, catalog))
 
 
-def with_order_time(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
-    """Adds ``order_ts`` read from an already normalized timestamp text column."""
-    return df.withColumn("order_ts", read_iso_timestamp(F.col(ts_col)))
+def with_order_time(df: DataFrame) -> DataFrame:
+    """``df`` with ``order_ts``: kept when already present, else read from the normalized
+    ``timestamp`` text (as when a written fact table is read back)."""
+    if "order_ts" in df.columns:
+        return df
+    return df.withColumn("order_ts", read_iso_timestamp(F.col("timestamp")))
 
 
 # ---------------------------------------------------------------------------------------------
