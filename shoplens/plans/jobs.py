@@ -8,8 +8,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import reports, sales_tables
-from shoplens.sources.tables import read_order_lines, read_product_records
+from shoplens.plans import (
+    approximate,
+    audits,
+    calendar,
+    catalog_clusters,
+    catalog_reports,
+    customers,
+    exports,
+    incremental,
+    landing_jobs,
+    market_basket,
+    models,
+    places,
+    refresh,
+    reports,
+    sales_tables,
+)
+from shoplens.session import scratch_dir
+from shoplens.sources import landing as landing_source
+from shoplens.sources import listings
+from shoplens.sources.tables import (
+    read_landing_files,
+    read_object_listings,
+    read_order_lines,
+    read_product_records,
+)
 
 
 def _fact_and_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +100,6 @@ monthly_sales_job = _report("monthly_sales")
 
 # -- calendar, customer, place and catalog reports ---------------------------------------------
 
-from shoplens.plans import audits, calendar, catalog_reports, customers, places  # noqa: E402
 
 
 def _typed(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +226,10 @@ def category_path_mismatches_job(spark, root):
 
 
 def validate_order_lines_job(spark, root):
-    return audits.validate_order_lines(read_order_lines(spark, root))
+    """Write the breaking lines with their rules to a quarantine table, then count them."""
+    lines = read_order_lines(spark, root)
+    audits.write_quarantine(lines, scratch_dir(spark, "quarantine"))
+    return audits.validate_order_lines(lines)
 
 
 def duplicate_order_lines_job(spark, root):
@@ -212,10 +238,6 @@ def duplicate_order_lines_job(spark, root):
 
 # -- landed files and bucket listings ------------------------------------------------------------
 
-from shoplens.plans import landing_jobs  # noqa: E402
-from shoplens.sources import landing as landing_source  # noqa: E402
-from shoplens.sources import listings  # noqa: E402
-from shoplens.sources.tables import read_landing_files, read_object_listings  # noqa: E402
 
 
 def scan_orders_csv_job(spark, root):
@@ -231,13 +253,23 @@ def scan_rejects_job(spark, root):
 
 
 def ingest_landing_orders_job(spark, root):
-    return landing_jobs.current_order_lines(read_order_lines(spark, root),
-                                            read_landing_files(spark, root))
+    """Report rejects, write the current order lines table and return it as written."""
+    landing = read_landing_files(spark, root)
+    out = scratch_dir(spark, "current-orders")
+    landing_source.scan_rejects(landing).write.mode("overwrite").parquet(f"{out}/rejects")
+    (landing_jobs.current_order_lines(read_order_lines(spark, root), landing)
+     .write.mode("overwrite").parquet(f"{out}/order_lines"))
+    return spark.read.parquet(f"{out}/order_lines")
 
 
 def refresh_catalog_from_drops_job(spark, root):
-    return landing_jobs.refresh_catalog_from_drops(read_product_records(spark, root),
-                                                   read_landing_files(spark, root))
+    """Report malformed drops, write the refreshed catalog and return it as written."""
+    landing = read_landing_files(spark, root)
+    out = scratch_dir(spark, "current-catalog")
+    landing_source.scan_rejects(landing).write.mode("overwrite").parquet(f"{out}/rejects")
+    (landing_jobs.refresh_catalog_from_drops(read_product_records(spark, root), landing)
+     .write.mode("overwrite").parquet(f"{out}/catalog"))
+    return spark.read.parquet(f"{out}/catalog")
 
 
 def late_file_alerts_job(spark, root):
@@ -264,7 +296,6 @@ def object_change_history_job(spark, root):
 
 # -- baskets, clusters and sketches ---------------------------------------------------------------
 
-from shoplens.plans import approximate, catalog_clusters, market_basket  # noqa: E402
 
 
 def product_copurchase_pairs_job(spark, root):
@@ -297,7 +328,6 @@ def approx_payment_quantiles_job(spark, root):
 
 # -- models ------------------------------------------------------------------------------------
 
-from shoplens.plans import models  # noqa: E402
 
 
 def rating_prediction_job(spark, root):
@@ -318,8 +348,6 @@ def product_recommendations_job(spark, root):
 
 # -- publishing, exports and incremental refresh -----------------------------------------------
 
-from shoplens.plans import exports, incremental, refresh  # noqa: E402
-from shoplens.session import scratch_dir  # noqa: E402
 
 
 def build_sales_tables_job(spark, root):

@@ -18,8 +18,8 @@ from tests.canon import canon_rows
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    read = lambda n: spark.read.parquet(f"{root}/{n}.parquet")
-    return read("order_lines"), read("product_records"), read("landing_files")
+    return tuple(spark.read.parquet(f"{root}/{name}.parquet")
+                 for name in ("order_lines", "product_records", "landing_files"))
 
 
 def _chunks(landing, n):
