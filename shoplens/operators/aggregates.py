@@ -21,15 +21,17 @@ def sum_or_zero(col: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def with_total(df: DataFrame, value: str, total_name: str = "_total") -> DataFrame:
-    """Attach the sum of ``value`` over all rows to every row.
+def global_value(df: DataFrame, expr: Column):
+    """One aggregate over all rows, computed by the cluster (partial aggregates per task, one
+    merge) and returned to the driver as a single Python value."""
+    return df.agg(expr.alias("_v")).first()["_v"]
+
 
-    The total is a one-row global aggregate joined on a constant key with a broadcast; its size
-    is fixed at one row whatever the input size, and ``df`` is never moved to one partition."""
-    total = df.agg(F.sum(value).alias(total_name)).withColumn("_one", F.lit(1))
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .drop("_one"))
+def with_total(df: DataFrame, value: str, total_name: str = "_total") -> DataFrame:
+    """Attach the sum of ``value`` over all rows to every row, as a literal: the total is one
+    number, so no join or single-partition window over ``df`` is needed."""
+    total = global_value(df, F.sum(value))
+    return df.withColumn(total_name, F.lit(total))
 
 
 def with_share(df: DataFrame, value: str, name: str, scale: float = 1.0) -> DataFrame:
@@ -46,14 +48,18 @@ def round_half_even(col: Column, places: int = 2) -> Column:
     return F.rint(col * F.lit(factor)) / F.lit(factor)
 
 
-def month_range(df: DataFrame, ts_col: str) -> DataFrame:
+def month_range(df: DataFrame, col: str) -> DataFrame:
     """One row per calendar month (its first day, ``month``) from the month of the smallest to
-    the month of the largest non-null ``ts_col``; no rows when all are null."""
-    bounds = df.agg(F.min(ts_col).alias("_lo"), F.max(ts_col).alias("_hi"))
-    return (bounds.where(F.col("_lo").isNotNull())
-            .select(F.explode(F.sequence(F.trunc(F.col("_lo").cast("date"), "month"),
-                                         F.trunc(F.col("_hi").cast("date"), "month"),
-                                         F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    the month of the largest non-null ``col`` (a date or timestamp); no rows when all are
+    null. The two bounds are aggregated by the cluster; the months are generated from them."""
+    lo, hi = df.agg(F.min(F.col(col).cast("date")).alias("lo"),
+                    F.max(F.col(col).cast("date")).alias("hi")).first()
+    spark = df.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "month date")
+    return spark.range(1).select(
+        F.explode(F.sequence(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 
 def global_running_sum(df: DataFrame, value: str, order: Sequence[Column], out: str) -> DataFrame:

@@ -37,11 +37,10 @@ def copurchase_pairs(items: DataFrame, min_baskets: int = 2) -> DataFrame:
             .where(F.col("baskets") >= min_baskets))
 
 
-def association_rules(items: DataFrame, n_baskets: DataFrame,
-                      min_baskets: int = 2) -> DataFrame:
+def association_rules(items: DataFrame, n_baskets: int, min_baskets: int = 2) -> DataFrame:
     """Rules antecedent -> consequent for pairs together in at least ``min_baskets`` baskets,
     both directions, with support (baskets with both), confidence and lift. ``n_baskets`` is
-    a one-row frame with column ``n``, the number of baskets (including empty ones)."""
+    the number of baskets (including empty ones)."""
     pairs = copurchase_pairs(items, min_baskets)
     both = (pairs.select(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"),
                          "baskets")
@@ -50,13 +49,11 @@ def association_rules(items: DataFrame, n_baskets: DataFrame,
     support = item_support(items)
     ante = support.select(F.col("item").alias("antecedent"), F.col("baskets").alias("_na"))
     cons = support.select(F.col("item").alias("consequent"), F.col("baskets").alias("_nc"))
-    n = n_baskets.withColumn("_one", F.lit(1))
-    rules = (both.join(ante, "antecedent").join(cons, "consequent")
-             .withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one"))
+    rules = both.join(ante, "antecedent").join(cons, "consequent")
     confidence = F.col("baskets") / F.col("_na")
     return rules.select("antecedent", "consequent", F.col("baskets").alias("support"),
                         confidence.alias("confidence"),
-                        (confidence / (F.col("_nc") / F.col("n"))).alias("lift"))
+                        (confidence / (F.col("_nc") / F.lit(n_baskets))).alias("lift"))
 
 
 def frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:

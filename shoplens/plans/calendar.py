@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import comma_amount, order_ts
-from shoplens.operators.aggregates import global_running_sum, sum_or_zero, with_share
+from shoplens.operators.aggregates import (
+    global_running_sum,
+    sum_or_zero,
+    with_share,
+    with_total,
+)
 from shoplens.plans.sales_tables import (
     with_order_time,
     FACT_WITH_TS_CTE,
@@ -103,8 +108,7 @@ def pareto_product_classes(fact: DataFrame) -> DataFrame:
                .agg(sum_or_zero(comma_amount(F.col("price_MRP"))).alias("_rev")))
     order = [F.desc("_rev"), F.asc("product_id")]
     running = global_running_sum(revenue, "_rev", order, "_cum")
-    total = revenue.agg(F.sum("_rev").alias("_total")).withColumn("_one", F.lit(1))
-    joined = running.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    joined = with_total(running, "_rev")
     total_d = F.col("_total").cast("double")
     before = F.try_divide((F.col("_cum") - F.col("_rev")).cast("double"), total_d)
     share = F.try_divide(F.col("_cum").cast("double"), total_d)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import null_tokens_to_null
 from shoplens.operators import baskets
+from shoplens.operators.aggregates import global_value
 
 _TOKENS = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', " \
           "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
@@ -20,10 +21,10 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     return baskets.basket_items(clean, "order_id", "product_id")
 
 
-def order_count(lines: DataFrame) -> DataFrame:
-    """One row, ``n``: the number of orders (distinct non-null order ids), empty baskets too."""
+def order_count(lines: DataFrame) -> int:
+    """The number of orders (distinct non-null order ids), empty baskets too."""
     ids = null_tokens_to_null(F.col("order_id"))
-    return lines.select(ids.alias("o")).agg(F.count_distinct("o").alias("n"))
+    return global_value(lines.select(ids.alias("o")), F.count_distinct("o"))
 
 
 def product_copurchase_pairs(lines: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def association_rules(lines: DataFrame) -> DataFrame:
 
 def frequent_itemsets(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Product sets in at least max(2, ceil(share × orders)) orders."""
-    n = order_count(lines).first()["n"]
+    n = order_count(lines)
     found = baskets.frequent_itemsets(order_baskets(lines), baskets.min_support_count(n, share))
     return found.select("items", "size", F.col("baskets").alias("orders"))
 
