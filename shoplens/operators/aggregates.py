@@ -122,3 +122,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataF
     window: a running count over range partitions."""
     counted = global_running_sum(df.withColumn("_one", F.lit(1)), "_one", order, out)
     return counted.withColumn(out, F.col(out).cast("long")).drop("_one")
+
+
+def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
+    """Rows per non-null value of ``col`` (a pandas-style value count without the sort)."""
+    return (df.where(F.col(col).isNotNull())
+            .groupBy(col).agg(F.count(F.lit(1)).alias(name)))
+
+
+def union_by_name(*frames: DataFrame) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; a column missing from a frame is
+    null there, so inputs of differing shapes combine into their union of columns."""
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result

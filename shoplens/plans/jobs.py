@@ -273,8 +273,10 @@ def refresh_catalog_from_drops_job(spark, root):
 
 
 def late_file_alerts_job(spark, root):
-    return landing_jobs.late_file_alerts(read_order_lines(spark, root),
-                                         read_landing_files(spark, root))
+    """Emit the alerts into a fresh alert log and return the log."""
+    return landing_jobs.emit_new_alerts(read_order_lines(spark, root),
+                                        read_landing_files(spark, root),
+                                        scratch_dir(spark, "alerts"))
 
 
 def catalog_history_scd2_job(spark, root):

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.aggregates import union_by_name
 from shoplens.operators.joins import drop_matching
 from shoplens.plans.sales_tables import dedup_catalog
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
@@ -25,7 +27,7 @@ def current_order_lines(order_lines: DataFrame, landing: DataFrame) -> DataFrame
     latest = latest_versions(landing, ".csv")
     kept = drop_matching(order_lines, latest.select("path"), "src_file", "path")
     landed = parse_order_files(latest).drop("line_no")
-    return kept.select(*ORDER_COLUMNS, "src_file").unionByName(landed)
+    return union_by_name(kept.select(*ORDER_COLUMNS, "src_file"), landed)
 
 
 def current_product_records(records: DataFrame, landing: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def current_product_records(records: DataFrame, landing: DataFrame) -> DataFrame
     latest = latest_versions(landing, ".json")
     kept = drop_matching(records, latest.select("path"), "src_file", "path")
     landed = parse_product_files(latest).drop("extra_fields")
-    return kept.select(*CATALOG_COLUMNS, "src_file", "src_pos").unionByName(landed)
+    return union_by_name(kept.select(*CATALOG_COLUMNS, "src_file", "src_pos"), landed)
 
 
 def refresh_catalog_from_drops(records: DataFrame, landing: DataFrame) -> DataFrame:
@@ -62,6 +64,21 @@ def late_file_alerts(order_lines: DataFrame, landing: DataFrame) -> DataFrame:
             .select("path", "generation", "arrived_at", "folder_month", "lag_days", "is_rewrite"))
 
 
+def emit_new_alerts(order_lines: DataFrame, landing: DataFrame, log_dir: str) -> DataFrame:
+    """Append to the alert log at ``log_dir`` the alerts whose generation it does not hold yet
+    and return the whole log. Alerts are keyed by generation, so a rerun or a restart after a
+    stop emits nothing twice."""
+    spark = landing.sparkSession
+    alerts = late_file_alerts(order_lines, landing)
+    try:
+        seen = spark.read.parquet(log_dir).select("generation")
+        fresh = alerts.join(seen, "generation", "left_anti")
+    except AnalysisException:
+        fresh = alerts
+    fresh.select(*alerts.columns).write.mode("append").parquet(log_dir)
+    return spark.read.parquet(log_dir)
+
+
 def _record_intervals(records: DataFrame, landing: DataFrame) -> DataFrame:
     """Per objectID and file version, the record that version would keep for the id (smallest
     position) with the interval [start, end) during which that version is the path's current

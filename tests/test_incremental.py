@@ -105,3 +105,12 @@ def test_reports_are_unchanged_by_partition_count(spark, tables):
     for name, report in reports.REPORTS.items():
         assert canon_rows(report(one, catalog).collect()) == \
             canon_rows(report(many, catalog).collect()), name
+
+
+def test_alerts_are_emitted_once(spark, tables):
+    lines, _, landing = tables
+    log = scratch_dir(spark, "test-alerts")
+    first = landing_jobs.emit_new_alerts(lines, landing, log).count()
+    again = landing_jobs.emit_new_alerts(lines, landing, log)
+    assert again.count() == first == landing_jobs.late_file_alerts(lines, landing).count()
+    assert again.select("generation").distinct().count() == first

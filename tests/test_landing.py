@@ -158,3 +158,30 @@ def test_landing_table_matches_python(spark, data_dir, folder):
     assert canon_rows(landing.scan_orders_csv(df).collect()) == canon_rows(python_orders(rows))
     assert canon_rows(landing.scan_products_json(df).collect()) == \
         canon_rows(python_products(rows))
+
+
+def test_reading_files_from_storage(spark, tmp_path):
+    # An invented bucket copy: two order files (one with its own column order) and a catalog.
+    (tmp_path / "orders" / "2018" / "7").mkdir(parents=True)
+    (tmp_path / "products" / "3").mkdir(parents=True)
+    (tmp_path / "orders" / "2018" / "7" / "a.csv").write_text(
+        HEADER + "\n" + _line(_row(order_id="a1")) + "\n", encoding="utf-8")
+    (tmp_path / "orders" / "2018" / "7" / "b.csv").write_text(
+        ";".join(REORDERED) + "\n" + _line(_row(order_id="b1"), REORDERED) + "\n",
+        encoding="utf-8")
+    (tmp_path / "products" / "3" / "records.json").write_text(
+        json.dumps([{"name": "A", "objectID": "p1"}, {"name": "B", "objectID": "p2"}]),
+        encoding="utf-8")
+    from shoplens.sources import files
+    root = str(tmp_path)
+    orders = files.read_order_files(spark, root).collect()
+    assert sorted((r.order_id, r.src_file, r.customer_id) for r in orders) == [
+        ("a1", "orders/2018/7/a.csv", "customer_id_v"),
+        ("b1", "orders/2018/7/b.csv", "customer_id_v")]
+    products = files.read_product_files(spark, root).collect()
+    assert sorted((r.objectID, r.src_file, r.src_pos) for r in products) == [
+        ("p1", "products/3/records.json", 0), ("p2", "products/3/records.json", 1)]
+    listed = {r.path: r.size_bytes for r in files.list_objects(spark, root).collect()}
+    assert listed["products/3/records.json"] == \
+        (tmp_path / "products" / "3" / "records.json").stat().st_size
+    assert len(listed) == 3
