@@ -280,8 +280,10 @@ def late_file_alerts_job(spark, root):
 
 
 def catalog_history_scd2_job(spark, root):
-    return landing_jobs.catalog_history_scd2(read_product_records(spark, root),
-                                             read_landing_files(spark, root))
+    """Write the catalog history table (a first run over all drops) and return it."""
+    return landing_jobs.update_catalog_history(read_product_records(spark, root),
+                                               read_landing_files(spark, root),
+                                               scratch_dir(spark, "catalog-history"))
 
 
 def list_source_files_job(spark, root):

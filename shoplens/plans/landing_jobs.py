@@ -112,14 +112,18 @@ def _record_intervals(records: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def catalog_history_scd2(records: DataFrame, landing: DataFrame,
-                         first_load: dt.datetime = FIRST_LOAD) -> DataFrame:
+                         first_load: dt.datetime = FIRST_LOAD,
+                         only_ids: DataFrame | None = None) -> DataFrame:
     """Validity periods of each objectID's kept catalog record as product files are replaced.
 
     The kept record of an id can only change when one of its candidate records starts or ends,
     so it is evaluated only at those moments (per id, not over the whole catalog), and runs of
     equal records are merged into periods (gaps and islands with ``lag`` and ``lead`` over the
-    id's few change points)."""
+    id's few change points). ``only_ids`` (a one-column frame of objectIDs) limits the work to
+    those ids."""
     cands = _record_intervals(records, landing)
+    if only_ids is not None:
+        cands = cands.join(only_ids.select("objectID").distinct(), "objectID", "left_semi")
     start = F.greatest(F.col("_start"), F.lit(first_load).cast("timestamp"))
     points = (cands.select("objectID", start.alias("at"))
               .unionByName(cands.where(F.col("_end").isNotNull()
@@ -163,3 +167,42 @@ SELECT path, generation, arrived_at, folder_month,
        (n > 1 OR path IN (SELECT src_file FROM order_lines)) AS is_rewrite
 FROM g
 """
+
+
+def update_catalog_history(records: DataFrame, landing: DataFrame, state_dir: str,
+                           first_load: dt.datetime = FIRST_LOAD) -> DataFrame:
+    """Keep the catalog history table under ``state_dir`` current as product files land.
+
+    Each run handles only product file versions not handled before: the ids found in any
+    version of a touched file (old or new) get their periods rebuilt, the periods of every
+    other id are carried over unchanged. The history is written per run and the handled
+    generations are recorded last, so a stopped run is simply repeated."""
+    spark = landing.sparkSession
+    json_versions = (landing.where(F.col("path").endswith(".json"))
+                     .select("path", "generation").dropDuplicates(["generation"]))
+    try:
+        done = spark.read.parquet(f"{state_dir}/handled")
+        last = done.agg(F.max("run")).first()[0]
+    except AnalysisException:
+        done, last = None, None
+    run = 0 if last is None else last + 1
+    if done is None:
+        fresh = json_versions
+        history = catalog_history_scd2(records, landing, first_load)
+    else:
+        fresh = json_versions.join(done.select("generation"), "generation", "left_anti")
+        touched = fresh.select("path").distinct()
+        all_records = union_by_name(
+            records.select("objectID", "src_file"),
+            parse_product_files(landing.where(F.col("path").endswith(".json"))
+                                .dropDuplicates(["generation"]))
+            .select("objectID", "src_file"))
+        ids = (all_records.join(touched, F.col("src_file") == F.col("path"), "left_semi")
+               .select("objectID").where(F.col("objectID").isNotNull()).distinct())
+        previous = spark.read.parquet(f"{state_dir}/history/run={last}")
+        history = union_by_name(previous.join(ids, "objectID", "left_anti"),
+                                catalog_history_scd2(records, landing, first_load, ids))
+    history.write.mode("overwrite").parquet(f"{state_dir}/history/run={run}")
+    (fresh.select("generation").withColumn("run", F.lit(run))
+     .write.mode("append").parquet(f"{state_dir}/handled"))
+    return spark.read.parquet(f"{state_dir}/history/run={run}")

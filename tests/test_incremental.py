@@ -114,3 +114,14 @@ def test_alerts_are_emitted_once(spark, tables):
     again = landing_jobs.emit_new_alerts(lines, landing, log)
     assert again.count() == first == landing_jobs.late_file_alerts(lines, landing).count()
     assert again.select("generation").distinct().count() == first
+
+
+def test_catalog_history_updates_match_a_full_rebuild(spark, tables):
+    _, records, landing = tables
+    state = scratch_dir(spark, "test-history")
+    seen = None
+    for part in _chunks(landing, 3):
+        seen = part if seen is None else seen.unionByName(part)
+        got = landing_jobs.update_catalog_history(records, seen, state)
+        want = landing_jobs.catalog_history_scd2(records, seen)
+        assert canon_rows(got.collect()) == canon_rows(want.collect())
