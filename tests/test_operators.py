@@ -123,3 +123,17 @@ def test_catalog_csv_round_trip_is_exact(spark, small_root, tmp_path):
     df = spark.createDataFrame(rows, CATALOG_SCHEMA)
     back = exports.export_and_read_back(df, str(tmp_path / "csv"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_frequent_itemsets_on_real_baskets_match_enumeration(spark, small_root):
+    from shoplens.plans import market_basket
+    lines = spark.read.parquet(f"{small_root}/order_lines.parquet")
+    got = {tuple(r["items"]): r["orders"]
+           for r in market_basket.frequent_itemsets(lines).collect()}
+    pairs = market_basket.order_baskets(lines).collect()
+    sets = {}
+    for r in pairs:
+        sets.setdefault(r.basket, set()).add(r.item)
+    n = market_basket.order_count(lines)
+    want = _brute_itemsets(list(sets.values()), baskets.min_support_count(n))
+    assert got == want
