@@ -27,16 +27,24 @@ def global_value(df: DataFrame, expr: Column):
     return df.agg(expr.alias("_v")).first()["_v"]
 
 
-def with_total(df: DataFrame, value: str, total_name: str = "_total") -> DataFrame:
-    """Attach the sum of ``value`` over all rows to every row, as a literal: the total is one
-    number, so no join or single-partition window over ``df`` is needed."""
+def with_total(df: DataFrame, value: str, total_name: str = "_total",
+               bounded: bool = False) -> DataFrame:
+    """Attach the sum of ``value`` over all rows to every row.
+
+    ``bounded=True`` says ``df`` holds few rows whatever the data size (aggregates over a
+    small domain such as payment methods or statuses); the total is then a window over all
+    rows, evaluated lazily in the same plan. Otherwise the total is computed by the cluster as
+    one number and attached as a literal, so a large ``df`` is never moved into one task."""
+    if bounded:
+        return df.withColumn(total_name, F.sum(value).over(Window.partitionBy()))
     total = global_value(df, F.sum(value))
     return df.withColumn(total_name, F.lit(total))
 
 
-def with_share(df: DataFrame, value: str, name: str, scale: float = 1.0) -> DataFrame:
+def with_share(df: DataFrame, value: str, name: str, scale: float = 1.0,
+               bounded: bool = False) -> DataFrame:
     """``name`` = value / (sum of value over all rows) × scale, divided first."""
-    return (with_total(df, value)
+    return (with_total(df, value, bounded=bounded)
             .withColumn(name, F.col(value) / F.col("_total") * F.lit(scale))
             .drop("_total"))
 
@@ -51,15 +59,12 @@ def round_half_even(col: Column, places: int = 2) -> Column:
 def month_range(df: DataFrame, col: str) -> DataFrame:
     """One row per calendar month (its first day, ``month``) from the month of the smallest to
     the month of the largest non-null ``col`` (a date or timestamp); no rows when all are
-    null. The two bounds are aggregated by the cluster; the months are generated from them."""
-    lo, hi = df.agg(F.min(F.col(col).cast("date")).alias("lo"),
-                    F.max(F.col(col).cast("date")).alias("hi")).first()
-    spark = df.sparkSession
-    if lo is None:
-        return spark.createDataFrame([], "month date")
-    return spark.range(1).select(
-        F.explode(F.sequence(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    null. The bounds are one global aggregate (partial per task), exploded into months."""
+    bounds = df.agg(F.min(F.col(col).cast("date")).alias("_lo"),
+                    F.max(F.col(col).cast("date")).alias("_hi"))
+    return (bounds.where(F.col("_lo").isNotNull())
+            .select(F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"),
+                                         F.expr("INTERVAL 1 MONTH"))).alias("month")))
 
 
 def global_running_sum(df: DataFrame, value: str, order: Sequence[Column], out: str) -> DataFrame:

@@ -62,7 +62,7 @@ def basket_size_distribution(typed: DataFrame) -> DataFrame:
                  .groupBy("order_id")
                  .agg(F.count_distinct("quantity").cast("int").alias("items")))
     counts = per_order.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
-    return with_share(counts, "orders", "share")
+    return with_share(counts, "orders", "share", bounded=True)
 
 
 def rolling_category_sales(fact: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def free_shipping_share(fact: DataFrame) -> DataFrame:
     counts = (fact.groupBy("free_shipping")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_distinct("order_id").alias("orders")))
-    return with_share(counts, "lines", "percentage", 100.0)
+    return with_share(counts, "lines", "percentage", 100.0, bounded=True)
 
 
 def _as_text(df: DataFrame, name: str):
