@@ -49,9 +49,10 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_quarantine(lines: DataFrame, path: str) -> None:
-    """Write every line that breaks a rule, with its rules, as a Parquet table at ``path``."""
+    """Write every line that breaks a rule, with its rules, as a new Parquet table at
+    ``path`` (an existing folder is an error, never replaced)."""
     (order_line_rules(lines).where(F.size("rules") > 0)
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def duplicate_order_lines(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ file). Everything else is carried over from the previous run's fact. The result
 rebuild from the files present, whether the job runs once or after every arrival.
 
 State lives under ``state_dir``: two ``LandedFileStore``s, the changes of each run, the catalog
-and fact of each run, and a commit log written last. A run that stops midway is finished by the
-next run from its saved changes, so nothing is lost or counted twice.
+and fact of each run (each in a new attempt folder, never overwritten), and a commit log written
+last. A run that stops midway is finished by the next run from its saved changes, so nothing is
+lost or counted twice.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans.sales_tables import FACT_COLUMNS, build_fact, dedup_catalog
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
+from shoplens.session import new_attempt
 from shoplens.streaming.ingest import (
     ORDER_ROWS_SCHEMA,
     RECORD_ROWS_SCHEMA,
@@ -28,12 +30,14 @@ from shoplens.streaming.ingest import (
 from shoplens.streaming.store import LandedFileStore
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _recorded_attempt(spark: SparkSession, table: str, commit: int) -> str | None:
+    """The attempt recorded for ``commit`` in a log table of (commit, attempt) rows."""
     try:
-        spark.read.parquet(path)
-        return True
+        row = (spark.read.parquet(table).where(F.col("commit") == commit)
+               .select("attempt").first())
     except AnalysisException:
-        return False
+        return None
+    return None if row is None else row["attempt"]
 
 
 def _last_commit(spark: SparkSession, state_dir: str) -> int:
@@ -44,6 +48,11 @@ def _last_commit(spark: SparkSession, state_dir: str) -> int:
     return -1 if value is None else int(value)
 
 
+def _log(spark: SparkSession, table: str, commit: int, attempt: str) -> None:
+    (spark.createDataFrame([(commit, attempt)], "commit int, attempt string")
+     .write.mode("append").parquet(table))
+
+
 def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records: DataFrame,
                         landing: DataFrame, state_dir: str) -> DataFrame:
     """Apply the landed versions not yet applied and return the refreshed fact table."""
@@ -53,20 +62,22 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
     records0 = base_records.select(*CATALOG_COLUMNS, "src_file", "src_pos")
     last = _last_commit(spark, state_dir)
     n = last + 1
-    changes = f"{state_dir}/changes/commit={n}"
-
-    if not _exists(spark, f"{changes}/done"):
+    saved = _recorded_attempt(spark, f"{state_dir}/changes_saved", n)
+    if saved is None:
         # Saved before the stores move, so a stop after this point can finish the run.
-        orders.newer_versions(landing, ".csv").write.mode("overwrite").parquet(f"{changes}/csv")
-        records.newer_versions(landing, ".json").write.mode("overwrite") \
+        saved = new_attempt()
+        changes = f"{state_dir}/changes/commit={n}/attempt={saved}"
+        orders.newer_versions(landing, ".csv").write.mode("errorifexists") \
+            .parquet(f"{changes}/csv")
+        records.newer_versions(landing, ".json").write.mode("errorifexists") \
             .parquet(f"{changes}/json")
         json_paths = spark.read.parquet(f"{changes}/json").select("path")
         (records.merged(records0, RECORD_ROWS_SCHEMA)
          .join(json_paths, F.col("src_file") == F.col("path"), "left_semi")
          .select("objectID").where(F.col("objectID").isNotNull()).distinct()
-         .write.mode("overwrite").parquet(f"{changes}/old_ids"))
-        spark.createDataFrame([(n,)], "commit int").write.mode("overwrite") \
-            .parquet(f"{changes}/done")
+         .write.mode("errorifexists").parquet(f"{changes}/old_ids"))
+        _log(spark, f"{state_dir}/changes_saved", n, saved)
+    changes = f"{state_dir}/changes/commit={n}/attempt={saved}"
 
     new_csv = spark.read.parquet(f"{changes}/csv")
     new_json = spark.read.parquet(f"{changes}/json")
@@ -81,8 +92,9 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
         catalog = dedup_catalog(current_records)
         fact = build_fact(lines, catalog, keep_source=True)
     else:
-        prev_catalog = spark.read.parquet(f"{state_dir}/catalog/commit={last}")
-        prev_fact = spark.read.parquet(f"{state_dir}/fact/commit={last}")
+        prev = _recorded_attempt(spark, f"{state_dir}/commits", last)
+        prev_catalog = spark.read.parquet(f"{state_dir}/catalog/commit={last}/attempt={prev}")
+        prev_fact = spark.read.parquet(f"{state_dir}/fact/commit={last}/attempt={prev}")
         new_ids = (current_records.join(new_json.select("path"),
                                         F.col("src_file") == F.col("path"), "left_semi")
                    .select("objectID").where(F.col("objectID").isNotNull()))
@@ -99,8 +111,9 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
                                  .join(ids_as_product, "product_id", "left_semi")))
         fact = keep.unionByName(build_fact(affected, catalog, keep_source=True))
 
-    catalog.write.mode("overwrite").parquet(f"{state_dir}/catalog/commit={n}")
-    fact.write.mode("overwrite").parquet(f"{state_dir}/fact/commit={n}")
-    spark.createDataFrame([(n,)], "commit int").write.mode("append") \
-        .parquet(f"{state_dir}/commits")
-    return spark.read.parquet(f"{state_dir}/fact/commit={n}").select(*FACT_COLUMNS)
+    attempt = new_attempt()
+    catalog.write.mode("errorifexists").parquet(f"{state_dir}/catalog/commit={n}/attempt={attempt}")
+    fact.write.mode("errorifexists").parquet(f"{state_dir}/fact/commit={n}/attempt={attempt}")
+    _log(spark, f"{state_dir}/commits", n, attempt)
+    return (spark.read.parquet(f"{state_dir}/fact/commit={n}/attempt={attempt}")
+            .select(*FACT_COLUMNS))

@@ -256,9 +256,9 @@ def ingest_landing_orders_job(spark, root):
     """Report rejects, write the current order lines table and return it as written."""
     landing = read_landing_files(spark, root)
     out = scratch_dir(spark, "current-orders")
-    landing_source.scan_rejects(landing).write.mode("overwrite").parquet(f"{out}/rejects")
+    landing_source.scan_rejects(landing).write.mode("errorifexists").parquet(f"{out}/rejects")
     (landing_jobs.current_order_lines(read_order_lines(spark, root), landing)
-     .write.mode("overwrite").parquet(f"{out}/order_lines"))
+     .write.mode("errorifexists").parquet(f"{out}/order_lines"))
     return spark.read.parquet(f"{out}/order_lines")
 
 
@@ -266,9 +266,9 @@ def refresh_catalog_from_drops_job(spark, root):
     """Report malformed drops, write the refreshed catalog and return it as written."""
     landing = read_landing_files(spark, root)
     out = scratch_dir(spark, "current-catalog")
-    landing_source.scan_rejects(landing).write.mode("overwrite").parquet(f"{out}/rejects")
+    landing_source.scan_rejects(landing).write.mode("errorifexists").parquet(f"{out}/rejects")
     (landing_jobs.refresh_catalog_from_drops(read_product_records(spark, root), landing)
-     .write.mode("overwrite").parquet(f"{out}/catalog"))
+     .write.mode("errorifexists").parquet(f"{out}/catalog"))
     return spark.read.parquet(f"{out}/catalog")
 
 
@@ -361,7 +361,7 @@ def build_sales_tables_job(spark, root):
                                              read_product_records(spark, root))
     run_dir = f"{out}/runs/{refresh.new_run_id()}"
     for name in refresh.TABLES:
-        getattr(tables, name).write.mode("overwrite").parquet(f"{run_dir}/{name}")
+        getattr(tables, name).write.mode("errorifexists").parquet(f"{run_dir}/{name}")
     return spark.read.parquet(f"{run_dir}/fact")
 
 

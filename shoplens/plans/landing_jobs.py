@@ -13,6 +13,7 @@ from shoplens.operators.aggregates import union_by_name
 from shoplens.operators.joins import drop_matching
 from shoplens.plans.sales_tables import dedup_catalog
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
+from shoplens.session import new_attempt
 from shoplens.sources.landing import latest_versions, parse_order_files, parse_product_files
 
 # The moment of the first load: the bucket as the loaded tables saw it.
@@ -185,6 +186,8 @@ def update_catalog_history(records: DataFrame, landing: DataFrame, state_dir: st
         last = done.agg(F.max("run")).first()[0]
     except AnalysisException:
         done, last = None, None
+    if last is not None:
+        last_attempt = done.where(F.col("run") == last).select("attempt").first()["attempt"]
     run = 0 if last is None else last + 1
     if done is None:
         fresh = json_versions
@@ -199,10 +202,14 @@ def update_catalog_history(records: DataFrame, landing: DataFrame, state_dir: st
             .select("objectID", "src_file"))
         ids = (all_records.join(touched, F.col("src_file") == F.col("path"), "left_semi")
                .select("objectID").where(F.col("objectID").isNotNull()).distinct())
-        previous = spark.read.parquet(f"{state_dir}/history/run={last}")
+        previous = spark.read.parquet(f"{state_dir}/history/run={last}/attempt={last_attempt}")
         history = union_by_name(previous.join(ids, "objectID", "left_anti"),
                                 catalog_history_scd2(records, landing, first_load, ids))
-    history.write.mode("overwrite").parquet(f"{state_dir}/history/run={run}")
+    attempt = new_attempt()
+    folder = f"{state_dir}/history/run={run}/attempt={attempt}"
+    history.write.mode("errorifexists").parquet(folder)
+    # Recorded last: a run stopped before this line is repeated as a new attempt.
     (fresh.select("generation").withColumn("run", F.lit(run))
+     .withColumn("attempt", F.lit(attempt))
      .write.mode("append").parquet(f"{state_dir}/handled"))
-    return spark.read.parquet(f"{state_dir}/history/run={run}")
+    return spark.read.parquet(folder)

@@ -62,3 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def new_attempt() -> str:
+    """A fresh id for one attempt at writing a step's output. Outputs go to new folders named
+    by attempt and are never overwritten; a step records the attempt it committed, so a
+    repeated step writes beside a failed one instead of deleting it."""
+    return "a" + uuid.uuid4().hex
