@@ -44,7 +44,12 @@ def order_line_rules(lines: DataFrame) -> DataFrame:
 
 def validate_order_lines(lines: DataFrame) -> DataFrame:
     """Breaking lines per source file and rule (repeats counted)."""
-    broken = order_line_rules(lines).select("src_file", F.explode("rules").alias("rule"))
+    return count_breaks(order_line_rules(lines))
+
+
+def count_breaks(flagged: DataFrame) -> DataFrame:
+    """Lines per source file and rule from lines carrying their ``rules`` list."""
+    broken = flagged.select("src_file", F.explode("rules").alias("rule"))
     return broken.groupBy("src_file", "rule").agg(F.count(F.lit(1)).alias("n_lines"))
 
 

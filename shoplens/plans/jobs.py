@@ -227,9 +227,10 @@ def category_path_mismatches_job(spark, root):
 
 def validate_order_lines_job(spark, root):
     """Write the breaking lines with their rules to a quarantine table, then count them."""
-    lines = read_order_lines(spark, root)
-    audits.write_quarantine(lines, scratch_dir(spark, "quarantine"))
-    return audits.validate_order_lines(lines)
+    quarantine = scratch_dir(spark, "quarantine")
+    audits.write_quarantine(read_order_lines(spark, root), quarantine)
+    # The counts come from the written quarantine, so the lines are checked once.
+    return audits.count_breaks(spark.read.parquet(quarantine))
 
 
 def duplicate_order_lines_job(spark, root):
