@@ -41,3 +41,19 @@ def test_report_scans_only_needed_columns(spark, small_root):
 
 def test_top_per_month_limits_groups_before_the_window(spark, small_root):
     assert "WindowGroupLimit" in _plan(jobs.top_products_per_month_job(spark, small_root))
+
+
+@pytest.mark.parametrize("name", ["late_file_alerts_job", "catalog_history_scd2_job",
+                                  "monthly_sales_job", "weekday_hour_heatmap_job"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_root, name):
+    from tests.canon import canon_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(canon_rows([tuple(r) for r in
+                                       getattr(jobs, name)(spark, small_root).collect()]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
