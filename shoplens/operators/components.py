@@ -1,9 +1,10 @@
-"""Connected components by label propagation over a bipartite (node, key) graph.
+"""Connected components of a bipartite (node, key) graph by repeated contraction.
 
-Nodes that share a key are connected. Instead of emitting every pair of nodes that share a
-key (quadratic in a popular key), each round takes the smallest label per key and then the
-smallest label per node: two grouped aggregations with map-side partial aggregation. Labels are
-checkpointed each round so lineage stays short; rounds stop when no label changes."""
+Nodes that share a key are connected. Instead of emitting every pair of nodes that share a key
+(quadratic in a popular key), each round lets every component join the smallest component that
+one of its keys reaches. Chains of joins collapse by pointer doubling. At least half of the
+components that can still join something disappear per round, so the rounds grow with the
+logarithm of the graph, long chains included. Every step is checkpointed to keep lineage short."""
 
 from __future__ import annotations
 
@@ -13,22 +14,31 @@ from pyspark.sql import functions as F
 from shoplens.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def follow_pointers(pointers: DataFrame, source: str, target: str) -> DataFrame:
+    """Replace each ``target`` by the end of its chain. ``pointers`` has one row per ``source``
+    and no cycles; every step doubles the length of chain that a pointer spans."""
+    while True:
+        onward = pointers.select(F.col(source).alias(target), F.col(target).alias("_next"))
+        moved = pointers.join(onward, target, "left")
+        if moved.where(F.col("_next").isNotNull()).isEmpty():
+            return pointers
+        pointers = moved.select(source, F.coalesce("_next", target).alias(target)
+                                ).checkpoint(eager=True)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` has column ``node``; ``edges`` has ``node`` and ``key``. Returns ``node`` and
     ``component``, the smallest node of its component (byte order)."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = (edges.join(labels, "node")
-                   .groupBy("key").agg(F.min("label").alias("label")))
-        offered = edges.join(per_key, "key").select("node", "label")
-        updated = (labels.unionByName(offered)
-                   .groupBy("node").agg(F.min("label").alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
+    edges = edges.select(F.col("node").alias("component"), "key").distinct().checkpoint()
+    while True:
+        smallest = edges.groupBy("key").agg(F.min("component").alias("_to"))
+        joins = (edges.join(smallest, "key").groupBy("component").agg(F.min("_to").alias("_to"))
+                 .where(F.col("_to") < F.col("component")).checkpoint())
+        if joins.isEmpty():
+            return labels
+        joins = follow_pointers(joins, "component", "_to")
+        new = F.coalesce("_to", "component").alias("component")
+        labels = labels.join(joins, "component", "left").select("node", new).checkpoint()
+        edges = edges.join(joins, "component", "left").select(new, "key").distinct().checkpoint()
