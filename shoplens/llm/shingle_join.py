@@ -4,24 +4,25 @@ Texts that share at least the threshold of their shingles are linked; a document
 everything reachable by links. The join never compares all pairs:
 
 1. Texts with the same shingle set form one class, and one of them stands for it.
-2. Each set is cut to its ``low`` part, the shingles with the smallest hashes: about a fifth of
-   them is enough for every linked pair to share a known number there.
-3. Within ``low``, shingles are ordered from rare to frequent. A prefix filter keeps the rarest,
-   just so many that a linked partner cannot lack them all. Rare shingles are indexed one by
-   one. Frequent ones, which alone would bring unrelated texts together, are dealt into classes
-   and indexed as pairs within a class; a class of n then counts for n - 1, so prefixes that
-   reach frequent shingles extend further.
-4. Texts that share an index entry are verified on their whole sets: first each text with one
-   partner, which joins large groups of near copies in a star; then only texts of different
-   components that still share an entry."""
+2. A fifth of each set, the shingles with the smallest hashes, shows whether a text shares enough
+   with others to have a partner at all. Most texts do not and drop out.
+3. The sets of the rest are ordered from rare to frequent shingles. A prefix filter keeps the
+   rarest, just so many that a linked partner of a given size cannot lack them all. Rare
+   shingles are indexed one by one. Frequent ones, which alone would bring unrelated texts
+   together, are dealt into classes and indexed as pairs within a class; a class of n then
+   counts for n - 1, so prefixes that reach frequent shingles extend further.
+4. Texts that share an index entry are verified on their whole sets: first each text with the
+   most typical of its partners, which joins large groups of near copies in a star; then only
+   texts of different components that still share an entry."""
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import written
@@ -39,7 +40,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
 
 class Prefixes:
-    """Sizes of prefixes and classes for one threshold, ``percent`` / 100 of the union."""
+    """Sizes of prefixes for one threshold, ``percent`` / 100 of the union."""
 
     def __init__(self, percent: int):
         self.percent = percent
@@ -49,54 +50,70 @@ class Prefixes:
         """The most shingles of a set of ``n`` that a linked set can lack."""
         return n - -(-n * self.percent // 100)
 
-    def shared_low(self, n: int) -> int:
-        """Shingles of a set's low part that any linked set, if not cut lower, must share."""
-        return min(n - self.missing(n), max(3, self.missing(n) + 2))
-
     def low_size(self, n: int) -> int:
-        return self.missing(n) + self.shared_low(n)
+        """Shingles of a set to compare first. A linked set that is not cut lower shares at
+        least ``low_shared`` of them."""
+        return self.missing(n) + self.low_shared(n)
 
-    def bands(self, n: int) -> list[int]:
-        """Size bands to index a set in: its own, and the next if a linked set may lie there."""
-        own, above = int(math.log2(n)), int(math.log2(n * 100 // self.percent))
-        return [own] if above == own else [own, above]
+    def low_shared(self, n: int) -> int:
+        return min(n - self.missing(n), self.missing(n) + 2)
 
-    def band_shared(self, band: int) -> int:
-        """Low shingles that every linked pair of a band shares at least."""
-        return self.shared_low(max(self.least, (2 ** band) * self.percent // 100))
+    def low_needed(self, n: int) -> int:
+        """Shingles of the low part that any linked set holds as well."""
+        return self.low_shared(max(1, n * self.percent // 100))
 
     def entries(self, n: int, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Index entries of a set of ``n`` shingles. ``tokens`` are those of its low part that
-        other sets hold too, with the number of sets; the rest, unique to it, come first in
-        rarity and need no entry."""
-        if n < self.least:
-            return np.zeros(0, dtype=np.uint64)
+        """Index entries of a set of ``n`` shingles. ``tokens`` are those that other sets hold
+        too, with the number of sets; the rest, unique to it, are rarer still and need none.
+
+        A set is indexed once for every size class of partners, as the size of both decides how
+        many shingles they must share."""
         order = np.lexsort((tokens, counts))
         tokens, rare = tokens[order], int((counts < FREQUENT).sum())
-        size, found = self.low_size(n), []
-        for band in self.bands(n):
-            shared = self.band_shared(band)
-            needed = size - shared + 1 - (size - len(tokens))
+        unique, own, found = n - len(tokens), size_class(n), []
+        smallest, largest = -(-n * self.percent // 100), n * 100 // self.percent
+        for other in range(size_class(smallest), size_class(largest) + 1):
+            partner = max(smallest, least_size(other))
+            shared = -(-self.percent * (n + partner) // (100 + self.percent))
+            needed = n - shared + 1 - unique
             if needed <= 0:
                 continue
-            salt = mix(np.array([band + 1], dtype=np.uint64))
+            low, high = min(own, other), max(own, other)
+            salt = mix(np.array([low << 32 | high], dtype=np.uint64))
             found.append(mix(tokens[:min(needed, rare)] + salt))
             needed -= rare
             if needed > 0:
+                kinds = max(1, least_size(low) * (100 - self.percent) // 200)
                 frequent = tokens[rare:]
-                kind = mix(frequent ^ salt) % np.uint64(shared - 1)
+                kind = mix(frequent ^ salt) % np.uint64(kinds)
                 by_kind = np.argsort(kind, kind="stable")
                 repeat = np.zeros(len(frequent), dtype=bool)
                 repeat[by_kind[1:]] = kind[by_kind[1:]] == kind[by_kind[:-1]]
-                reached = np.searchsorted(np.cumsum(repeat), needed) + 1
-                frequent, kind = frequent[:reached], kind[:reached]
-                for value in np.unique(kind):
-                    members = frequent[kind == value]
-                    a, b = np.triu_indices(len(members), 1)
-                    found.append(mix(mix(members[a] + salt) + members[b]))
+                by_kind = by_kind[by_kind <= np.searchsorted(np.cumsum(repeat), needed)]
+                step = 1
+                while True:  # pairs of neighbours, of next but one, ... within a kind
+                    first, second = by_kind[:-step], by_kind[step:]
+                    same = kind[first] == kind[second]
+                    if not same.any():
+                        break
+                    found.append(mix(mix(frequent[first[same]] + salt) + frequent[second[same]]))
+                    step += 1
         return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
 
 
+def size_class(n: int) -> int:
+    """Sizes within about 3 % of each other."""
+    return int(math.log(n) / math.log(1.03))
+
+
+@functools.lru_cache(maxsize=None)
+def least_size(of_class: int) -> int:
+    n = max(1, int(1.03 ** of_class) - 1)
+    while size_class(n) < of_class:
+        n += 1
+    return n
+
+
 def _features(size: int, prefixes: Prefixes):
     def run(batches):
         for frame in batches:
@@ -108,31 +125,31 @@ def _features(size: int, prefixes: Prefixes):
                 # Two sums over differently mixed hashes identify the set.
                 rows.append((key, n, int(found.sum().view(np.int64)) if n else 0,
                              int(mix(found).sum().view(np.int64)) if n else 0,
-                             low.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set1", "set2", "low"])
+                             prefixes.low_needed(n) if n else 0, low.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "set1", "set2", "needed", "low"])
     return run
 
 
 def _entries(prefixes: Prefixes):
     def run(batches):
         for frame in batches:
-            keys, found = [], []
+            out = []
             for key, n, tokens, counts in zip(frame["doc_id"], frame["n"], frame["tokens"],
                                               frame["counts"]):
                 own = prefixes.entries(n, np.asarray(tokens, dtype=np.int64).view(np.uint64),
                                        np.asarray(counts, dtype=np.int64))
-                keys.append(np.full(len(own), key, dtype=np.int64))
-                found.append(own.view(np.int64))
-            if keys:
-                yield pd.DataFrame({"doc_id": np.concatenate(keys), "entry": np.concatenate(found)})
+                out.append(pd.DataFrame({"entry": own.view(np.int64), "doc_id": key, "n": n,
+                                         "held": len(tokens)}))
+            if out:
+                yield pd.concat(out)
     return run
 
 
 def _sets(size: int):
     def run(batches):
         for frame in batches:
-            yield pd.DataFrame({"doc_id": frame["doc_id"],
-                                "shingles": [shingle_set(t, size).tobytes() for t in frame["text"]]})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": [
+                shingle_set(text, size).view(np.int64) for text in frame["text"]]})
     return run
 
 
@@ -140,18 +157,14 @@ def _linked(percent: int):
     def run(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            out.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(out, dtype=bool)
     return run
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def verified_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole shingle sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                   .mapInPandas(_sets(size), "doc_id long, shingles binary"), "shingle-sets")
     linked = F.pandas_udf(_linked(percent), "boolean")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_y"))
@@ -159,6 +172,19 @@ def verified_links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -
                    .select("a", "b"), "shingle-links")
 
 
+def _with_counts(sets: DataFrame, tokens: str) -> DataFrame:
+    """One row per text and shingle that several texts hold, with their number."""
+    single = sets.select("doc_id", F.explode(tokens).alias("token"))
+    shared = single.groupBy("token").agg(F.count("*").alias("count")).where("count > 1")
+    return single.join(shared, "token")
+
+
+def _possible(percent: int, one: str, two: str) -> Column:
+    """Whether two sets can link at all: neither holds what is unique to the other."""
+    most = F.least(f"{one}.held", f"{two}.held")
+    return (100 + percent) * most >= percent * (F.col(f"{one}.n") + F.col(f"{two}.n"))
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(
         links.select("b", "b"))
@@ -175,7 +201,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     link with each other like any equal texts."""
     prefixes = Prefixes(percent)
     features = written(docs.select("doc_id", "text").mapInPandas(
-        _features(size, prefixes), "doc_id long, n int, set1 long, set2 long, low array<long>"),
+        _features(size, prefixes), "doc_id long, n int, set1 long, set2 long, needed int, "
+                                   "low array<long>"),
         "shingle-features")
     same = ["n", "set1", "set2"]
     classes = written(features.where("n > 0").groupBy(*same).agg(
@@ -184,41 +211,52 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     members = features.select("doc_id", *same).join(copies, same).select("doc_id", "class_id")
     later = written(members.where("doc_id > class_id"), "shingle-copies")
 
-    tokens = (features.where(F.size("low") > 0).join(later, "doc_id", "left_anti")
-              .select("doc_id", "n", F.explode("low").alias("token")))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("count")).where("count > 1")
-    profiles = (tokens.join(shared, "token").groupBy("doc_id", "n")
+    unlike = features.where(F.size("low") > 0).join(later, "doc_id", "left_anti")
+    held = _with_counts(unlike, "low").groupBy("doc_id").agg(F.count("*").alias("held"))
+    related = written(unlike.select("doc_id", "needed").join(held, "doc_id")
+                      .where("held >= needed").select("doc_id"), "shingle-related")
+    sets = written(docs.select("doc_id", "text").join(related, "doc_id", "left_semi").mapInPandas(
+        _sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
+    profiles = (_with_counts(sets, "shingles").groupBy("doc_id")
                 .agg(F.collect_list(F.struct("token", "count")).alias("held"))
+                .join(features.select("doc_id", "n"), "doc_id")
                 .select("doc_id", "n", F.col("held.token").alias("tokens"),
                         F.col("held.count").alias("counts")))
-    index = written(profiles.mapInPandas(_entries(prefixes), "doc_id long, entry long"),
-                    "shingle-index")
-
-    first = index.groupBy("entry").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")
-                                       ).where("n > 1").drop("n")
-    met = written(index.join(first, "entry"), "shingle-meetings")
-    star = written(met.where("doc_id > b").groupBy(F.col("doc_id").alias("a"))
-                   .agg(F.min("b").alias("b")), "shingle-star")
-    links = verified_links(docs, star, size, percent)
+    index = written(profiles.mapInPandas(
+        _entries(prefixes), "entry long, doc_id long, n int, held int"), "shingle-index")
+
+    # The text with the fewest shingles of its own is the most typical holder of an entry.
+    typical = F.struct((F.col("n") - F.col("held")).alias("own"), "doc_id", "n", "held")
+    centre = index.groupBy("entry").agg(F.min(typical).alias("c"), F.count("*").alias("times")
+                                        ).where("times > 1").drop("times")
+    met = written(index.select("entry", "doc_id", F.struct("n", "held").alias("s"))
+                  .join(centre, "entry"), "shingle-meetings")
+    star = written(met.where((F.col("doc_id") != F.col("c.doc_id")) & _possible(percent, "s", "c"))
+                   .groupBy(F.col("doc_id").alias("a"))
+                   .agg(F.min("c").getField("doc_id").alias("b")), "shingle-star")
+    links = verified_links(sets, star, percent)
     nodes = written(met.select(F.col("doc_id").alias("node")).distinct(), "shingle-nodes")
     components = written(_components(nodes, links), "shingle-components")
 
     # Entries that still bring different components together: pairs across, never within.
-    placed = met.select("entry", F.col("doc_id").alias("node")).join(components, "node")
-    sides = placed.select("entry", "component").distinct()
-    split = sides.groupBy("entry").agg(F.min("component").alias("lo"), F.max("component").alias("hi")
-                                       ).where("lo < hi").select("entry")
-    open_ = written(placed.join(split, "entry"), "shingle-open")
-    sides = open_.select("entry", "component").distinct()
-    across = sides.withColumnRenamed("component", "c1").join(
-        sides.withColumnRenamed("component", "c2"), "entry").where("c1 < c2")
-    one = open_.select("entry", F.col("component").alias("c1"), F.col("node").alias("a"))
-    two = open_.select("entry", F.col("component").alias("c2"), F.col("node").alias("b"))
-    rest = written(across.join(one, ["entry", "c1"]).join(two, ["entry", "c2"])
-                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct().join(star, ["a", "b"], "left_anti"), "shingle-rest")
+    placed = met.select("entry", F.col("doc_id").alias("node"), "s").join(components, "node")
+    split = placed.groupBy("entry").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    open_ = written(placed.join(split.select("entry"), "entry"), "shingle-open")
+    sides = open_.groupBy("entry", "component").agg(
+        F.struct(F.min("s.n").alias("n"), F.max("s.held").alias("held")).alias("s"))
+    one, two = (sides.select("entry", F.col("component").alias(f"component{i}"),
+                              F.col("s").alias(f"s{i}")) for i in (1, 2))
+    across = (one.join(two, "entry").where("component1 < component2")
+              .where(_possible(percent, "s1", "s2")).select("entry", "component1", "component2"))
+    one, two = (open_.select("entry", F.col("component").alias(f"component{i}"),
+                             F.col("node").alias(name), F.col("s").alias(f"s{i}"))
+                for i, name in ((1, "a"), (2, "b")))
+    rest = written(across.join(one, ["entry", "component1"]).join(two, ["entry", "component2"])
+                   .where(_possible(percent, "s1", "s2")).select("a", "b").distinct(),
+                   "shingle-rest")
     if not rest.isEmpty():
-        more = verified_links(docs, rest, size, percent)
+        more = verified_links(sets, rest, percent)
         components = written(_components(nodes, links.union(more)), "shingle-components")
 
     class_of = F.coalesce("class_id", "doc_id").alias("node")
