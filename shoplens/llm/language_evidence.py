@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import written
 
-BUCKETS = 1 << 15
+BUCKETS = 1 << 13
 OTHER = "und"  # text that no known language explains better than chance
 # Country suffixes that speak for a language; generic ones say nothing.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "en", "us": "en"}
@@ -31,7 +31,7 @@ def trigram_buckets(text: str | None) -> np.ndarray:
     letters = _LETTERS[np.frombuffer(f" {text or ''} ".encode(), dtype=np.uint8)]
     a, b, c = letters[:-2], letters[1:-1], letters[2:]
     code = (a << np.uint32(16) | b << np.uint32(8) | c) * np.uint32(2654435761)
-    return (code >> np.uint32(17))[b != 32].astype(np.int64)
+    return (code >> np.uint32(19))[b != 32].astype(np.int64)
 
 
 @dataclass
