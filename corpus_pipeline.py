@@ -20,7 +20,8 @@ from shoplens.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no known language: no letters, or only noise."""
-    rejected = identify_documents(docs).where(~F.col("kept")).select("doc_id")
+    rejected = written(identify_documents(docs).where(~F.col("kept")).select("doc_id"),
+                       "unknown-languages")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
