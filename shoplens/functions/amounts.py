@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.schemas import MONEY_TYPE
 
-PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def plain_amount(col: Column) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from shoplens.schemas import NULL_TOKENS
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def null_tokens_to_null(col: Column) -> Column:

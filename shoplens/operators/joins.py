@@ -1,20 +1,10 @@
-"""Joins: membership filters, many-to-one enrichment and size-checked broadcasts."""
+"""Joins: membership filters and top-k restrictions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it has at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the side to a shuffle
-    join (adaptive execution may still broadcast it from runtime statistics)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def keep_matching(df: DataFrame, keys: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Rows of ``df`` whose ``left_on`` equals some ``right_on`` of ``keys``; null never matches.

@@ -9,8 +9,8 @@ from shoplens.functions import comma_amount, null_tokens_to_null, order_ts
 from shoplens.plans.sales_tables import _TOKENS_SQL, _iso_ts_sql, _money_sql, _norm_ts_sql
 from shoplens.schemas import KNOWN_STATUSES, ORDER_COLUMNS
 
-ID_PATTERN = r"^[0-9a-f]{32}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+ID_PATTERN = r"^[0-9a-f]{32}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 ID_COLUMNS = ["order_id", "customer_id", "product_id", "seller_id"]
 
 

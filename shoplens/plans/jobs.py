@@ -24,8 +24,9 @@ from shoplens.plans import (
     refresh,
     reports,
     sales_tables,
+    trends,
 )
-from shoplens.session import scratch_dir
+from shoplens.session import scratch_dir, written_table
 from shoplens.sources import landing as landing_source
 from shoplens.sources import listings
 from shoplens.sources.tables import (
@@ -37,8 +38,12 @@ from shoplens.sources.tables import (
 
 
 def _fact_and_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The fact (with each line's ``order_ts`` for time-based reports) and the catalog."""
-    catalog = sales_tables.dedup_catalog(read_product_records(spark, root))
+    """The fact (with each line's ``order_ts`` for time-based reports) and the catalog.
+
+    The catalog is written before the join: with its aggregate in the same plan, adaptive
+    execution could not split the partition of a hot product."""
+    catalog = written_table(sales_tables.dedup_catalog(read_product_records(spark, root)),
+                            "catalog")
     fact = sales_tables.build_fact(read_order_lines(spark, root), catalog, with_time=True)
     return fact, catalog
 
@@ -166,6 +171,14 @@ def customer_running_spend_job(spark, root):
     return customers.customer_running_spend(_typed(spark, root))
 
 
+def seller_monthly_trend_job(spark, root):
+    return trends.seller_monthly_trend(_fact_and_catalog(spark, root)[0])
+
+
+def repeat_purchase_interval_job(spark, root):
+    return trends.repeat_purchase_interval(_typed(spark, root))
+
+
 def city_sales_normalized_job(spark, root):
     return places.city_sales_normalized(_fact_and_catalog(spark, root)[0])
 

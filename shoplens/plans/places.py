@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import comma_amount, fold_city
 from shoplens.operators.aggregates import sum_or_zero
-from shoplens.operators.joins import broadcast_if_small
 from shoplens.plans.sales_tables import FACT_WITH_TS_CTE, MONEY_PLAIN_SQL
 
 
@@ -15,11 +14,10 @@ def city_sales_normalized(fact: DataFrame) -> DataFrame:
     """Lines, orders and customers per customer city after folding case, accents and spacing.
 
     Folding needs Unicode decomposition, which Spark lacks, so it runs in a pandas UDF over the
-    distinct raw city names only; the resulting name map is joined back (broadcast when a count
-    shows it is small) and all counting stays in Spark."""
+    distinct raw city names only; the resulting name map is joined back and all counting stays in Spark."""
     names = fact.select("customer_city").where(F.col("customer_city").isNotNull()).distinct()
     folded = names.select("customer_city", fold_city(F.col("customer_city")).alias("city"))
-    mapping = broadcast_if_small(folded.where(F.col("city") != ""))
+    mapping = folded.where(F.col("city") != "")
     return (fact.join(mapping, "customer_city")
             .groupBy("city")
             .agg(F.count(F.lit(1)).alias("lines"),

@@ -79,3 +79,11 @@ def test_city_folding(spark):
     got = [r[0] for r in spark.createDataFrame(rows, "c string")
            .select(fold_city(F.col("c"))).collect()]
     assert got == ["sao paulo"] * 4 + [None]
+
+
+def test_trailing_line_breaks_and_second_sixty_are_not_accepted(spark):
+    from shoplens.functions.amounts import comma_amount
+    from shoplens.functions.timestamps import read_iso_timestamp
+    row = spark.createDataFrame([("155,2\n", "2017-05-10 10:00:60")], "a string, t string").select(
+        comma_amount(F.col("a")), read_iso_timestamp(F.col("t"))).first()
+    assert tuple(row) == (None, None)

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
@@ -185,3 +186,22 @@ def test_reading_files_from_storage(spark, tmp_path):
     assert listed["products/3/records.json"] == \
         (tmp_path / "products" / "3" / "records.json").stat().st_size
     assert len(listed) == 3
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('a;"b;c";d', ["a", "b;c", "d"]), (';x;', ["", "x", ""]),
+    ('1;santa barbara d"oeste;SP;"q""r"', ["1", 'santa barbara d"oeste', "SP", 'q"r']),
+    ('"a"b;c', ['"a"b', "c"])])
+def test_a_quote_opens_a_field_only_at_its_start(spark, line, fields):
+    from shoplens.sources.landing import _split_fields
+    row = spark.createDataFrame([(line,)], "line string").select(_split_fields(F.col("line")))
+    assert row.first()[0] == fields
+
+
+@pytest.mark.parametrize("body, rows", [
+    ('[{"objectID": "a"}, {"objectID": "b"}]', 2), ('[{"objectID": "a"}] trailing', 0),
+    ('[{"objectID": "a"}][{"objectID": "b"}]', 0), ('["{x"]', 0), ('{"objectID": "a"}', 0)])
+def test_only_one_array_of_objects_is_a_product_file(spark, body, rows):
+    from shoplens.sources.landing import parse_product_files
+    files = spark.createDataFrame([("p.json", body)], "path string, body string")
+    assert parse_product_files(files).count() == rows
