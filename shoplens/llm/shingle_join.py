@@ -12,8 +12,11 @@ everything reachable by links. The join never compares all pairs:
    together, are dealt into classes and indexed as pairs within a class; a class of n then
    counts for n - 1, so prefixes that reach frequent shingles extend further.
 4. Texts that share an index entry are verified on their whole sets: first each text with the
-   most typical of its partners, which joins large groups of near copies in a star; then only
-   texts of different components that still share an entry."""
+   most typical of its partners, which joins large groups of near copies in a star.
+5. Where an entry still holds texts of different components, each text is reduced to its
+   difference from the entry's most typical text. Edited copies of one text share nearly all
+   shingles but few edits, and two that are both far from the centre link only if they share
+   many. Differences get a prefix index of their own, and texts that meet there are verified."""
 
 from __future__ import annotations
 
@@ -101,6 +104,38 @@ class Prefixes:
         return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
 
 
+    def difference_entries(self, centre: int, centre_size: int, n: int, apart: int,
+                           tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Index entries of a set of ``n`` shingles that differs from the centre's set in
+        ``apart``; ``tokens`` are those differences that other sets of the centre share.
+
+        ``excess`` grows with the distance from the centre. Two sets link if twice their common
+        differences, times ``whole``, reach the sum of both excesses less ``linked``. Sets up
+        to ``linked`` link with the centre itself and need not meet each other. A set is indexed
+        once for every class of partners' excess."""
+        whole, part = 100 + self.percent, 100 - self.percent
+        linked = 2 * part * centre_size
+        width = max(whole, linked // 8)
+        excess = whole * apart + part * (centre_size - n)
+        largest = n * 100 // self.percent
+        nearest = whole * apart - part * (n + largest) + part * (centre_size - largest)
+        furthest = 2 * whole * len(tokens) + linked - excess
+        own = (excess - linked - 1) // width  # below 0: linked with the centre
+        lowest = max(-linked - 1, nearest - linked - 1) // width
+        tokens = tokens[np.lexsort((tokens, counts))]
+        unique, found = apart - len(tokens), []
+        for other in range(lowest if own >= 0 else 0, (furthest - linked - 1) // width + 1):
+            least = other * width + linked + 1
+            common = max(1, -(-(excess + least - linked) // (2 * whole)))
+            needed = apart - common + 1 - unique
+            if needed > 0:
+                low, high = min(own, other), max(own, other)
+                salt = mix(np.array([centre, low, high], dtype=np.int64).view(np.uint64))
+                found.append(mix(tokens[:needed] + mix(salt[:1] + salt[1:2] * np.uint64(3)
+                                                       + salt[2:] * np.uint64(5))))
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
+
+
 def size_class(n: int) -> int:
     """Sizes within about 3 % of each other."""
     return int(math.log(n) / math.log(1.03))
@@ -153,6 +188,33 @@ def _sets(size: int):
     return run
 
 
+def _differences(percent: int):
+    def run(batches):
+        for frame in batches:
+            rows = []
+            for node, centre, x, y in zip(frame["a"], frame["b"], frame["_x"], frame["_y"]):
+                apart = np.setxor1d(x, y, assume_unique=True)
+                linked = (100 + percent) * len(apart) <= (100 - percent) * (len(x) + len(y))
+                rows.append((node, centre, len(x), len(y), linked, apart))
+            yield pd.DataFrame(rows, columns=["node", "centre", "n", "size", "linked", "apart"])
+    return run
+
+
+def _difference_entries(prefixes: Prefixes):
+    def run(batches):
+        for frame in batches:
+            out = []
+            for row in frame.itertuples():
+                own = prefixes.difference_entries(
+                    row.centre, row.size, row.n, row.differing,
+                    np.asarray(row.tokens, dtype=np.int64).view(np.uint64),
+                    np.asarray(row.counts, dtype=np.int64))
+                out.append(pd.DataFrame({"entry": own.view(np.int64), "node": row.node}))
+            if out:
+                yield pd.concat(out)
+    return run
+
+
 def _linked(percent: int):
     def run(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -166,17 +228,47 @@ def _linked(percent: int):
 def verified_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole shingle sets reach the threshold."""
     linked = F.pandas_udf(_linked(percent), "boolean")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_y"))
-    return written(pairs.join(left, "a").join(right, "b").where(linked("_x", "_y"))
-                   .select("a", "b"), "shingle-links")
+    return written(_with_sets(sets, pairs).where(linked("_x", "_y")).select("a", "b"),
+                   "shingle-links")
 
 
-def _with_counts(sets: DataFrame, tokens: str) -> DataFrame:
-    """One row per text and shingle that several texts hold, with their number."""
-    single = sets.select("doc_id", F.explode(tokens).alias("token"))
-    shared = single.groupBy("token").agg(F.count("*").alias("count")).where("count > 1")
-    return single.join(shared, "token")
+def _with_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_y"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _with_counts(sets: DataFrame, tokens: str, node: str = "doc_id", *within: str) -> DataFrame:
+    """One row per text and shingle that several texts hold, with their number. With ``within``,
+    texts are counted for each value of these columns apart."""
+    single = sets.select(node, *within, F.explode(tokens).alias("token"))
+    shared = single.groupBy("token", *within).agg(F.count("*").alias("count")).where("count > 1")
+    return single.join(shared, ["token", *within])
+
+
+def _links_in_groups(sets: DataFrame, groups: DataFrame, components: DataFrame,
+                     percent: int) -> DataFrame:
+    """Links between texts (``a``) that have a centre (``b``) in common, as far as they join
+    different components."""
+    apart = written(_with_sets(sets, groups).mapInPandas(
+        _differences(percent), "node long, centre long, n int, size int, linked boolean, "
+                               "apart array<long>"), "shingle-differences")
+    shared = (_with_counts(apart, "apart", "node", "centre").groupBy("node", "centre")
+              .agg(F.collect_list(F.struct("token", "count")).alias("held")))
+    profiles = (apart.select("node", "centre", "n", "size", F.size("apart").alias("differing"))
+                .join(shared, ["node", "centre"])
+                .select("node", "centre", "n", "size", "differing",
+                        F.col("held.token").alias("tokens"), F.col("held.count").alias("counts")))
+    index = written(profiles.mapInPandas(_difference_entries(Prefixes(percent)),
+                                         "entry long, node long").join(components, "node"),
+                    "shingle-difference-index")
+    one, two = (index.select("entry", F.col("node").alias(name),
+                             F.col("component").alias(f"component{i}"))
+                for i, name in ((1, "a"), (2, "b")))
+    met = written(one.join(two, "entry").where("component1 < component2")
+                  .select("a", "b").distinct(), "shingle-rest")
+    to_centre = apart.where("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    return to_centre.union(verified_links(sets, met, percent))
 
 
 def _possible(percent: int, one: str, two: str) -> Column:
@@ -238,25 +330,16 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     nodes = written(met.select(F.col("doc_id").alias("node")).distinct(), "shingle-nodes")
     components = written(_components(nodes, links), "shingle-components")
 
-    # Entries that still bring different components together: pairs across, never within.
-    placed = met.select("entry", F.col("doc_id").alias("node"), "s").join(components, "node")
+    # Entries that still bring different components together.
+    placed = met.select("entry", F.col("doc_id").alias("node"), F.col("c.doc_id").alias("centre")
+                        ).join(components, "node")
     split = placed.groupBy("entry").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_ = written(placed.join(split.select("entry"), "entry"), "shingle-open")
-    sides = open_.groupBy("entry", "component").agg(
-        F.struct(F.min("s.n").alias("n"), F.max("s.held").alias("held")).alias("s"))
-    one, two = (sides.select("entry", F.col("component").alias(f"component{i}"),
-                              F.col("s").alias(f"s{i}")) for i in (1, 2))
-    across = (one.join(two, "entry").where("component1 < component2")
-              .where(_possible(percent, "s1", "s2")).select("entry", "component1", "component2"))
-    one, two = (open_.select("entry", F.col("component").alias(f"component{i}"),
-                             F.col("node").alias(name), F.col("s").alias(f"s{i}"))
-                for i, name in ((1, "a"), (2, "b")))
-    rest = written(across.join(one, ["entry", "component1"]).join(two, ["entry", "component2"])
-                   .where(_possible(percent, "s1", "s2")).select("a", "b").distinct(),
-                   "shingle-rest")
-    if not rest.isEmpty():
-        more = verified_links(sets, rest, percent)
+    groups = written(placed.where("node != centre").join(split.select("entry"), "entry")
+                     .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(),
+                     "shingle-groups")
+    if not groups.isEmpty():
+        more = _links_in_groups(sets, groups, components, percent)
         components = written(_components(nodes, links.union(more)), "shingle-components")
 
     class_of = F.coalesce("class_id", "doc_id").alias("node")

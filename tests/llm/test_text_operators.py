@@ -60,8 +60,8 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
-def test_similarity_join_equals_all_pairs(docs, texts, size, percent):
+def components_by_all_pairs(texts, size, percent):
+    """Set size and smallest reachable text of every text."""
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
@@ -73,9 +73,29 @@ def test_similarity_join_equals_all_pairs(docs, texts, size, percent):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = group[i], group[j]
                 group = [min(a, b) if g in (a, b) else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (2, 50)])
+def test_similarity_join_equals_all_pairs(docs, texts, size, percent):
     rows = shingle_join.join_similar(docs, size, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
-        i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows
+            } == components_by_all_pairs(texts, size, percent)
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_edited_copies_far_from_their_original_still_find_each_other(spark, size, percent):
+    rng = random.Random(percent)
+    base = sentence(rng, 160)
+    texts = [base] + [edited(rng, base, rng.uniform(0, 0.12)) for _ in range(60)]
+    for _ in range(60):  # edits of edits drift away from the original in chains
+        texts.append(edited(rng, rng.choice(texts), rng.uniform(0, 0.04)))
+    expected = components_by_all_pairs(texts, size, percent)
+    groups = Counter(component for _, component in expected.values())
+    assert sum(times > 1 for times in groups.values()) > 3
+    rows = shingle_join.join_similar(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
 def test_repeated_strings_equal_a_count_of_all_strings(docs, texts):
