@@ -55,7 +55,10 @@ def _log(spark: SparkSession, table: str, commit: int, attempt: str) -> None:
 
 def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records: DataFrame,
                         landing: DataFrame, state_dir: str) -> DataFrame:
-    """Apply the landed versions not yet applied and return the refreshed fact table."""
+    """Apply the landed versions not yet applied and return the refreshed fact table.
+
+    A run that was stopped is finished first, with the versions it had saved; what landed since
+    is then applied in the same call."""
     orders = LandedFileStore(spark, f"{state_dir}/orders")
     records = LandedFileStore(spark, f"{state_dir}/records")
     lines0 = base_lines.select(*ORDER_COLUMNS, "src_file")
@@ -63,7 +66,8 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
     last = _last_commit(spark, state_dir)
     n = last + 1
     saved = _recorded_attempt(spark, f"{state_dir}/changes_saved", n)
-    if saved is None:
+    resumed = saved is not None
+    if not resumed:
         # Saved before the stores move, so a stop after this point can finish the run.
         saved = new_attempt()
         changes = f"{state_dir}/changes/commit={n}/attempt={saved}"
@@ -115,5 +119,7 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
     catalog.write.mode("errorifexists").parquet(f"{state_dir}/catalog/commit={n}/attempt={attempt}")
     fact.write.mode("errorifexists").parquet(f"{state_dir}/fact/commit={n}/attempt={attempt}")
     _log(spark, f"{state_dir}/commits", n, attempt)
+    if resumed:
+        return refresh_after_drops(spark, base_lines, base_records, landing, state_dir)
     return (spark.read.parquet(f"{state_dir}/fact/commit={n}/attempt={attempt}")
             .select(*FACT_COLUMNS))

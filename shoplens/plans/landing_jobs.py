@@ -176,24 +176,23 @@ def update_catalog_history(records: DataFrame, landing: DataFrame, state_dir: st
 
     Each run handles only product file versions not handled before: the ids found in any
     version of a touched file (old or new) get their periods rebuilt, the periods of every
-    other id are carried over unchanged. The history is written per run and the handled
-    generations are recorded last, so a stopped run is simply repeated."""
+    other id are carried over unchanged. The history is written per run and the run is logged
+    last, so a stopped run is simply repeated. A run may find no product files at all."""
     spark = landing.sparkSession
     json_versions = (landing.where(F.col("path").endswith(".json"))
                      .select("path", "generation").dropDuplicates(["generation"]))
     try:
-        done = spark.read.parquet(f"{state_dir}/handled")
-        last = done.agg(F.max("run")).first()[0]
+        runs = spark.read.parquet(f"{state_dir}/runs")
+        last = runs.orderBy(F.desc("run")).first()
     except AnalysisException:
-        done, last = None, None
-    if last is not None:
-        last_attempt = done.where(F.col("run") == last).select("attempt").first()["attempt"]
-    run = 0 if last is None else last + 1
-    if done is None:
+        last = None
+    run = 0 if last is None else last["run"] + 1
+    if last is None:
         fresh = json_versions
         history = catalog_history_scd2(records, landing, first_load)
     else:
-        fresh = json_versions.join(done.select("generation"), "generation", "left_anti")
+        done = spark.read.parquet(f"{state_dir}/handled").join(runs, ["run", "attempt"], "left_semi")
+        fresh = json_versions.join(done, "generation", "left_anti")
         touched = fresh.select("path").distinct()
         all_records = union_by_name(
             records.select("objectID", "src_file"),
@@ -202,14 +201,17 @@ def update_catalog_history(records: DataFrame, landing: DataFrame, state_dir: st
             .select("objectID", "src_file"))
         ids = (all_records.join(touched, F.col("src_file") == F.col("path"), "left_semi")
                .select("objectID").where(F.col("objectID").isNotNull()).distinct())
-        previous = spark.read.parquet(f"{state_dir}/history/run={last}/attempt={last_attempt}")
+        previous = spark.read.parquet(f"{state_dir}/history/run={last['run']}"
+                                      f"/attempt={last['attempt']}")
         history = union_by_name(previous.join(ids, "objectID", "left_anti"),
                                 catalog_history_scd2(records, landing, first_load, ids))
     attempt = new_attempt()
     folder = f"{state_dir}/history/run={run}/attempt={attempt}"
     history.write.mode("errorifexists").parquet(folder)
-    # Recorded last: a run stopped before this line is repeated as a new attempt.
     (fresh.select("generation").withColumn("run", F.lit(run))
      .withColumn("attempt", F.lit(attempt))
      .write.mode("append").parquet(f"{state_dir}/handled"))
+    # Logged last: a run stopped before this line is repeated as a new attempt.
+    (spark.createDataFrame([(run, attempt)], "run int, attempt string")
+     .write.mode("append").parquet(f"{state_dir}/runs"))
     return spark.read.parquet(folder)

@@ -125,3 +125,33 @@ def test_catalog_history_updates_match_a_full_rebuild(spark, tables):
         got = landing_jobs.update_catalog_history(records, seen, state)
         want = landing_jobs.catalog_history_scd2(records, seen)
         assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def test_refresh_stopped_halfway_catches_up_with_later_files(spark, tables, monkeypatch):
+    lines, records, landing = tables
+    state = scratch_dir(spark, "test-stopped-refresh")
+    first, second, third = _chunks(landing, 3)
+    incremental.refresh_after_drops(spark, lines, records, first, state)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "build_fact", stop)
+        with pytest.raises(InterruptedError):
+            incremental.refresh_after_drops(spark, lines, records, first.unionByName(second), state)
+    seen = first.unionByName(second).unionByName(third)
+    got = incremental.refresh_after_drops(spark, lines, records, seen, state)
+    want = build_fact(landing_jobs.current_order_lines(lines, seen),
+                      landing_jobs.refresh_catalog_from_drops(records, seen))
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def test_catalog_history_can_start_before_any_product_file_lands(spark, tables):
+    _, records, landing = tables
+    state = scratch_dir(spark, "test-early-history")
+    orders_only = landing.where(F.col("path").endswith(".csv"))
+    landing_jobs.update_catalog_history(records, orders_only, state)
+    got = landing_jobs.update_catalog_history(records, landing, state)
+    want = landing_jobs.catalog_history_scd2(records, landing)
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
