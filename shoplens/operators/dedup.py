@@ -12,9 +12,10 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str],
                   keep: Sequence[str] | None = None) -> DataFrame:
     """One whole row per non-null ``key``: the row that is smallest by ``order_by``.
 
-    Written as ``min_by`` over a struct, a hash aggregate with map-side partial aggregation: a
-    key held by a third of all rows sends one candidate per map task to the shuffle, not all of
-    its rows. ``order_by`` must identify a row within a key for the result to be deterministic.
+    Written as ``min_by`` over a struct, with map-side partial aggregation: a key held by a third
+    of all rows sends one candidate per map task to the shuffle, not all of its rows. Spark sorts
+    the rows of each task for it, so pass only the columns needed as ``keep``. ``order_by`` must
+    identify a row within a key for the result to be deterministic.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c not in order_by]
     fields = [c for c in keep if c != key]
