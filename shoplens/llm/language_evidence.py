@@ -118,16 +118,20 @@ def identify_languages(rows: DataFrame, key: str, model: LanguageModel, declared
         F.coalesce(host, F.lit("")).alias("host"), F.coalesce(parent, F.lit("")).alias("parent"),
         F.lower(suffix).alias("suffix")), "language-evidence")
 
-    def posterior(logs: list[Column]) -> list[Column]:
-        top = F.greatest(*logs, F.lit(-1e300))
-        total = sum((F.exp(x - top) for x in logs), F.lit(0.0))
-        return [F.exp(x - top) / total for x in logs]
+    # Arrays keep these expressions small: written out per language, each probability would hold
+    # every other one's terms, and planning them would take hundreds of megabytes.
+    def relative(logs: Column) -> Column:
+        return F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
 
-    text = [F.col("ll")[i] for i in range(len(names))]
     fields = [f"p{i}" for i in range(len(names))]
     usual = (seen.where(F.col("ll").isNotNull())
-             .select("host", "parent", *[p.alias(f) for p, f in zip(posterior(text), fields)])
-             .groupBy("host", "parent").agg(*[F.sum(f).alias(f) for f in fields]))
+             .select("host", "parent", relative(F.col("ll")).alias("odds"))
+             .withColumn("all", total(F.col("odds")))
+             .groupBy("host", "parent")
+             .agg(*[F.sum(F.col("odds")[i] / F.col("all")).alias(f) for i, f in enumerate(fields)]))
     usual = written(usual, "host-languages")
 
     def smoothed(counts: DataFrame, above: list[Column], name: str) -> list[Column]:
@@ -136,23 +140,25 @@ def identify_languages(rows: DataFrame, key: str, model: LanguageModel, declared
                 for i, (f, a) in enumerate(zip(fields, above))]
 
     everywhere = usual.agg(*[F.sum(f).alias(f) for f in fields]).first()
-    total = sum(everywhere[f] or 0.0 for f in fields)
-    overall = [F.lit(((everywhere[f] or 0.0) + 1.0) / (total + len(fields))) for f in fields]
+    rows_seen = sum(everywhere[f] or 0.0 for f in fields)
+    overall = [F.lit(((everywhere[f] or 0.0) + 1.0) / (rows_seen + len(fields))) for f in fields]
     parents = usual.groupBy("parent").agg(*[F.sum(f).alias(f) for f in fields])
     parents = parents.select("parent", *smoothed(parents, overall, "d"))
     hosts = usual.join(parents, "parent")
     hosts = written(hosts.select("host", "parent", *smoothed(
         hosts, [F.col(f"d{i}") for i in range(len(fields))], "h")), "host-priors")
 
-    fused = [t + F.log(f"h{i}") + d + s for i, (t, d, s) in enumerate(zip(
-        text, _observed(F.col("declared"), model.languages, declared_trust),
+    fused = [F.col("ll")[i] + F.log(f"h{i}") + d + s for i, (d, s) in enumerate(zip(
+        _observed(F.col("declared"), model.languages, declared_trust),
         _observed(F.element_at(F.create_map(*[F.lit(x) for kv in SUFFIXES.items() for x in kv]),
                                F.col("suffix")), model.languages, suffix_trust)))]
-    judged = seen.join(hosts, ["host", "parent"], "left").withColumn(
-        "best", F.array_max(F.array(*[F.struct(p.alias("p"), F.lit(name).alias("lang"))
-                                      for p, name in zip(posterior(fused), names)])))
+    judged = (seen.join(hosts, ["host", "parent"], "left").select(key, "ll", F.array(*[
+        F.struct(x.alias("log"), F.lit(name).alias("lang")) for x, name in zip(fused, names)])
+        .alias("scores")))
     found = F.col("ll").isNotNull()
+    language = F.array_max("scores")["lang"]
+    probability = 1 / total(relative(F.col("scores.log")))
     return judged.select(
-        key, F.when(found, F.col("best.lang")).alias("language"),
-        F.when(found, F.col("best.p")).alias("probability"),
-        (found & (F.col("best.lang") != OTHER) & (F.col("best.p") >= least)).alias("kept"))
+        key, F.when(found, language).alias("language"),
+        F.when(found, probability).alias("probability"),
+        (found & (language != OTHER) & (probability >= least)).alias("kept"))
