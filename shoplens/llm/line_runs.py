@@ -3,8 +3,9 @@
 A run is a stretch of consecutive lines with at least ``least_words`` words. For every line, the
 shortest run starting there is a window, and the smallest line hash in each window is a
 fingerprint. Two texts that share a run share its windows and so at least one fingerprint,
-though only a few lines are ever joined. Around shared fingerprints the windows in both
-directions are then compared as wholes, and every run that occurred before is deleted."""
+though only a few lines are ever joined. Around shared fingerprints the shortest runs that start
+or end at each line are then compared as wholes, and every run that occurred before is deleted:
+together they cover a longer repeat from its first line to its last."""
 
 from __future__ import annotations
 
@@ -40,6 +41,14 @@ def run_ends(words: np.ndarray, least_words: int) -> np.ndarray:
     return ends[ends <= len(words)]
 
 
+def run_starts(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each line before which enough words stand, itself included: the start of the shortest
+    such run, and its end."""
+    upto = np.concatenate([[0], np.cumsum(words)])
+    ends = np.flatnonzero(upto >= least_words)
+    return np.searchsorted(upto, upto[ends] - least_words, side="right") - 1, ends
+
+
 def window_minima(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The smallest hash of each window ``[i, ends[i])``, without repeats."""
     starts = np.arange(len(ends))
@@ -54,15 +63,14 @@ def window_minima(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.unique(out)
 
 
-def window_hashes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash per window ``[i, ends[i])`` from prefix sums of a polynomial."""
+def window_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per window ``[starts[i], ends[i])`` from prefix sums of a polynomial."""
     powers = np.full(len(hashes) + 1, _BASE, dtype=np.uint64)
     powers[0] = 1
     inverse = np.full(len(hashes) + 1, pow(_BASE, -1, 1 << 64), dtype=np.uint64)
     inverse[0] = 1
     powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
-    starts = np.arange(len(ends))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -90,13 +98,19 @@ def _windows_around(least_words: int):
             out = []
             for row in frame.itertuples(index=False):
                 hashes = np.asarray(row.lines, dtype=np.int64)
-                ends = run_ends(np.asarray(row.words, dtype=np.int64), least_words)
+                words = np.asarray(row.words, dtype=np.int64)
+                ends = run_ends(words, least_words)
+                before, upto = run_starts(words, least_words)
+                other = ends[before] != upto  # not also the shortest run from its first line
+                starts = np.concatenate([np.arange(len(ends)), before[other]])
+                ends = np.concatenate([ends, upto[other]])
                 marked = np.concatenate([[0], np.cumsum(np.isin(hashes, row.shared))])
-                near = np.flatnonzero(marked[ends] > marked[:len(ends)])
+                near = marked[ends] > marked[starts]
+                starts, ends = starts[near], ends[near]
                 at = np.asarray(row.at)
                 out.append(pd.DataFrame({
-                    "run": window_hashes(hashes.view(np.uint64), ends)[near].view(np.int64),
-                    "doc_id": row.doc_id, "first": at[near], "last": at[ends[near] - 1]}))
+                    "run": window_hashes(hashes.view(np.uint64), starts, ends).view(np.int64),
+                    "doc_id": row.doc_id, "first": at[starts], "last": at[ends - 1]}))
             if out:
                 yield pd.concat(out)
     return run

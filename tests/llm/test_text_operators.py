@@ -127,6 +127,29 @@ def test_repeated_lines_go_from_later_documents_only(docs, texts):
     assert rows[first]["size"] == "clash"
 
 
+def test_repeated_lines_go_from_the_first_to_the_last(spark):
+    rng = random.Random(4)
+    pool = [sentence(rng, n) for n in (1, 2, 3, 5, 8, 13, 21, 34, 60, 40)]
+    texts = [pool[8:], pool[8:]]
+    for _ in range(60):
+        start = rng.randrange(8)
+        old = rng.choice(texts)[start:start + rng.randrange(1, 9)]
+        texts.append(rng.choices(pool, k=rng.randrange(4)) + [sentence(rng, rng.randrange(1, 30))]
+                     + old + [sentence(rng, rng.randrange(1, 30))])
+    runs = [(tuple(t[i:j]), d, i) for d, t in enumerate(texts) for i in range(len(t))
+            for j in range(i + 1, len(t) + 1) if len(" ".join(t[i:j]).split()) >= 50]
+    first = {}
+    for run, d, i in runs:
+        first[run] = min(first.get(run, (d, i)), (d, i))
+    gone = {(d, k) for run, d, i in runs if first[run] < (d, i) for k in range(i, i + len(run))}
+    docs = spark.createDataFrame([(d, "\n".join(t)) for d, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(docs, 50).collect()}
+    assert found[1] == ""
+    assert found == {d: "\n".join(line for k, line in enumerate(t) if (d, k) not in gone)
+                     for d, t in enumerate(texts)}
+
+
 def test_token_counts_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
