@@ -3,10 +3,13 @@
 Numbers, names and units of a text are replaced by typed placeholders. Windows of the resulting
 template are hashed and joined with those of the benchmark items. For each pair that meets, the
 texts are then aligned, and the values behind the placeholders must map one to one: a question
-with every 3 turned into 5 and every Alice into Carol matches, a chance likeness does not."""
+with every 3 turned into 5 and every Alice into Carol matches, a chance likeness does not. A value
+that breaks the mapping ends the match there, not the whole of it."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,9 +64,49 @@ def template_windows(tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _runs(same: np.ndarray, least_run: int) -> list[tuple[int, int]]:
+    """Start and end of each run of true values that is long enough."""
+    edges = np.diff(np.concatenate([[0], same, [0]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    long = ends - starts >= least_run
+    return list(zip(starts[long].tolist(), ends[long].tolist()))
+
+
+def _mapped_run(start: int, end: int, slots: list[tuple[int, int, int]], least_run: int) -> int:
+    """Length of the longest part of ``[start, end)`` whose values map one to one; 0 if none
+    reaches ``least_run``. ``slots`` has the position and both values of each placeholder.
+
+    With few placeholders in a part, any values map one to one. So the other placeholders of the
+    stretch are asked too: a part does not count if more of them contradict its mapping than
+    there are placeholders that follow it."""
+    parts, first, ahead, back = [], start, {}, {}
+    for at, value, other in slots:
+        after = first
+        for seen, key, partner in ((ahead, value, other), (back, other, value)):
+            place, known = seen.get(key, (-1, partner))
+            if known != partner:
+                after = max(after, place + 1)
+            seen[key] = (at, partner)
+        if after > first:
+            parts.append((at - first, first, at))
+            first = after
+    parts.append((end - first, first, end))
+    times = Counter((value, other) for _, value, other in slots)
+    for length, low, high in sorted(parts, reverse=True):
+        if length < least_run:
+            break
+        held = {(value, other) for at, value, other in slots if low <= at < high}
+        values, others = {pair[0] for pair in held}, {pair[1] for pair in held}
+        against = sum(n for pair, n in times.items()
+                      if pair not in held and (pair[0] in values or pair[1] in others))
+        if against <= sum(times[pair] for pair in held):
+            return length
+    return 0
+
+
 def matched_tokens(text: str, item: str, least_run: int) -> int:
-    """Length of the longest aligned stretch whose templates agree and whose placeholder values
-    map one to one; 0 if none reaches ``least_run``."""
+    """Length of the longest aligned stretch that is equal word for word, or whose templates agree
+    and whose placeholder values map one to one; 0 if none reaches ``least_run``."""
     (doc, doc_own, doc_kinds), (question, own, kinds) = template(text), template(item)
     left, right = template_windows(doc, doc_kinds), template_windows(question, kinds)
     order = np.argsort(right, kind="stable")
@@ -74,15 +117,12 @@ def matched_tokens(text: str, item: str, least_run: int) -> int:
     for offset in offsets:
         a, b = max(0, offset), min(len(doc), offset + len(question))
         here, there = slice(a, b), slice(a - offset, b - offset)
-        same = np.concatenate([[0], doc[here] == question[there], [0]]).astype(np.int8)
-        edges = np.diff(same)
-        for start, end in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)):
-            if end - start <= max(best, least_run - 1):
-                continue
+        for start, end in _runs(doc_own[here] == own[there], max(best + 1, least_run)):
+            best = max(best, end - start)
+        for start, end in _runs(doc[here] == question[there], max(best + 1, least_run)):
             slots = np.flatnonzero(kinds[there][start:end] != LITERAL) + start
-            pairs = set(zip(doc_own[here][slots].tolist(), own[there][slots].tolist()))
-            if len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs}):
-                best = int(end - start)
+            values = zip(slots.tolist(), doc_own[here][slots].tolist(), own[there][slots].tolist())
+            best = max(best, _mapped_run(start, end, list(values), max(best + 1, least_run)))
     return best
 
 

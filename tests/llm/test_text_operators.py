@@ -214,6 +214,20 @@ def test_templates_find_questions_with_other_values(spark):
     assert {r.doc_id: r.item_id for r in found} == {1: 1, 2: 1}
 
 
+def test_a_changed_value_ends_a_template_match_only_there():
+    item = ("The farmer sold 12 baskets of plums to Nora and then drove home along the river before "
+            "dark . The next day 12 more baskets went to Nora for the same price as before")
+    verbatim = item.replace("dark . The", "dark . Her")
+    assert template_matches.matched_tokens(verbatim, item, 13) >= 20
+    other = verbatim.replace("12", "45").replace("Nora", "Emil")
+    assert template_matches.matched_tokens(other, item, 13) >= 20
+    assert template_matches.matched_tokens(other.replace("Her", "The"), item, 13) == 33
+    mixed = "He sold {} red plums and {} old pears to {} and {} for {} coins each at noon on {}"
+    chance = mixed.format(5, 5, "Eve", "Eve", 5, "Eve")
+    assert template_matches.matched_tokens(
+        chance, mixed.format(3, 4, "Ann", "Bob", 9, "Friday"), 13) == 0
+
+
 def test_languages_weigh_declared_and_text(spark):
     rng = random.Random(2)
     words = {"en": "the and of house water light".split(), "de": "der und das haus wasser".split()}
