@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import written
-from shoplens.llm.tokens import PUNCTUATION, shingle_hashes, span_hashes, word_spans
+from shoplens.llm.tokens import PUNCTUATION, mix, shingle_hashes, span_hashes, word_spans
 
 UNITS = ("g kg mg lb lbs oz mm cm m km inch inches ft feet yard yards mile miles ml l liter liters "
          "litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days "
@@ -24,7 +24,7 @@ UNITS = ("g kg mg lb lbs oz mm cm m km inch inches ft feet yard yards mile miles
          "percent degree degrees").split()
 LITERAL, NUMBER, NAME, UNIT = range(4)
 WINDOW = 8
-_NOWHERE = np.uint64(0xFFFFFFFFFFFFFFFF)
+_VERBATIM = np.uint64(1 << 63)  # set in the hashes of windows that only equal words share
 
 
 def _hash_all(words: list[str]) -> np.ndarray:
@@ -54,13 +54,18 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(kinds == LITERAL, own, kinds.astype(np.uint64)), own, kinds
 
 
-def template_windows(tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """One hash per window; windows of mostly placeholders get a value that never matches."""
+def template_windows(tokens: np.ndarray, own: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """One hash per window. Windows of mostly placeholders are alike in too many texts, so they are
+    hashed by their own words; these hashes are larger than all others."""
     if len(tokens) < WINDOW:
         return np.zeros(0, dtype=np.uint64)
-    hashes = shingle_hashes(tokens, WINDOW)
+    hashes = shingle_hashes(tokens, WINDOW) & ~_VERBATIM
     literal = np.concatenate([[0], np.cumsum(kinds == LITERAL)])
-    hashes[literal[WINDOW:] - literal[:-WINDOW] < WINDOW // 2] = _NOWHERE
+    vague = np.flatnonzero(literal[WINDOW:] - literal[:-WINDOW] < WINDOW // 2)
+    words = np.zeros(len(vague), dtype=np.uint64)
+    for k in range(WINDOW):
+        words = mix(words + own[vague + k])
+    hashes[vague] = words | _VERBATIM
     return hashes
 
 
@@ -108,17 +113,22 @@ def matched_tokens(text: str, item: str, least_run: int) -> int:
     """Length of the longest aligned stretch that is equal word for word, or whose templates agree
     and whose placeholder values map one to one; 0 if none reaches ``least_run``."""
     (doc, doc_own, doc_kinds), (question, own, kinds) = template(text), template(item)
-    left, right = template_windows(doc, doc_kinds), template_windows(question, kinds)
+    left = template_windows(doc, doc_own, doc_kinds)
+    right = template_windows(question, own, kinds)
     order = np.argsort(right, kind="stable")
     low, high = (np.searchsorted(right[order], left, side=s) for s in ("left", "right"))
-    hits = np.flatnonzero((high > low) & (left != _NOWHERE))
-    offsets = {int(i) - int(order[k]) for i in hits for k in range(low[i], high[i])}
+    offsets = {}  # whether the templates, and not only the words, meet there
+    for i in np.flatnonzero(high > low).tolist():
+        for k in order[low[i]:high[i]].tolist():
+            offsets[i - k] = offsets.get(i - k, False) or bool(left[i] < _VERBATIM)
     best = 0
-    for offset in offsets:
+    for offset, alike in offsets.items():
         a, b = max(0, offset), min(len(doc), offset + len(question))
         here, there = slice(a, b), slice(a - offset, b - offset)
         for start, end in _runs(doc_own[here] == own[there], max(best + 1, least_run)):
             best = max(best, end - start)
+        if not alike:
+            continue
         for start, end in _runs(doc[here] == question[there], max(best + 1, least_run)):
             slots = np.flatnonzero(kinds[there][start:end] != LITERAL) + start
             values = zip(slots.tolist(), doc_own[here][slots].tolist(), own[there][slots].tolist())
@@ -128,18 +138,17 @@ def matched_tokens(text: str, item: str, least_run: int) -> int:
 
 def _selected_windows(width: int):
     """Distinct window hashes per row, only the smallest of every ``width`` neighbours: enough
-    for any stretch of ``WINDOW + width - 1`` tokens to keep one."""
+    for any stretch of ``WINDOW + width - 1`` tokens to keep one, and one that other values share
+    if it has any."""
     def run(batches):
         for frame in batches:
             keys, found = [], []
             for key, text in zip(frame["id"], frame["text"]):
-                tokens, _, kinds = template(text)
-                windows = template_windows(tokens, kinds)
+                windows = template_windows(*template(text))
                 n = len(windows) - width + 1
                 if n > 0 and width > 1:
                     windows = np.min([windows[k:k + n] for k in range(width)], axis=0)
                 windows = np.unique(windows)
-                windows = windows[windows != _NOWHERE]
                 keys.append(np.full(len(windows), key, dtype=np.int64))
                 found.append(windows.view(np.int64))
             if keys:
@@ -149,7 +158,8 @@ def _selected_windows(width: int):
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 13) -> DataFrame:
     """``doc_id``, ``item_id`` and ``n_matched`` for each document that holds at least
-    ``least_run`` consecutive tokens of a benchmark item, wording or template.
+    ``least_run`` consecutive tokens of a benchmark item, wording or template. Where an item has
+    little but numbers and names, only its wording is found.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Items of
     fewer than ``least_run`` tokens are too short to recognise and match nothing, like null and

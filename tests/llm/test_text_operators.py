@@ -228,6 +228,18 @@ def test_a_changed_value_ends_a_template_match_only_there():
         chance, mixed.format(3, 4, "Ann", "Bob", 9, "Friday"), 13) == 0
 
 
+def test_questions_of_numbers_and_names_are_found_verbatim(spark):
+    asks = ["Evaluate 12 + 7 * 31 - 45 / 9 + 8 * 6 - 14 + 22 * 3 - 5 + 17",
+            "Ann Bob Eve Tom Kim Lee Max Zoe Ida Jon Pia Uwe Eli"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"so then 4 Go {asks[0]} 8 9 and more"), (2, f"X 3 Y {asks[1]} Z 5"),
+        (3, "Evaluate 13 + 8 * 32 - 46 / 10 + 9 * 7 - 15 + 23 * 4 - 6 + 18"),
+        (4, asks[0].replace("45", "46"))], "doc_id long, text string")
+    found = template_matches.find_contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.n_matched) for r in found} == {(1, 0, 13), (2, 1, 13)}
+
+
 def test_languages_weigh_declared_and_text(spark):
     rng = random.Random(2)
     words = {"en": "the and of house water light".split(), "de": "der und das haus wasser".split()}
