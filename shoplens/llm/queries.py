@@ -12,6 +12,7 @@ from shoplens.llm import (
     line_runs,
     quality_outliers,
     shingle_join,
+    source_divergence,
     source_mixing,
     substring_dedup,
     template_matches,
@@ -94,3 +95,8 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """What stays of every document once strings of 200 bytes that occur twice are removed."""
     cut = substring_dedup.drop_repeated_strings(read_table(spark, folder, "documents"))
     return cut.drop("removed")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each two sources of a language differs, and each source's words."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"))
