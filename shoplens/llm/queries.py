@@ -17,7 +17,9 @@ from shoplens.llm import (
     substring_dedup,
     template_matches,
     token_counts,
+    toxic_clauses,
 )
+from shoplens.llm.storage import written
 from shoplens.sources.tables import read_table
 
 
@@ -100,3 +102,16 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the word use of each two sources of a language differs, and each source's words."""
     return source_divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the documents is held out: its labels are not used."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = (read_table(spark, folder, "labels").select("doc_id", "toxic")
+              .where(~held_out & F.col("toxic").isNotNull()))
+    sample = F.broadcast(toxic_clauses.sample_labels(labels))  # 20,000 rows at most
+    examples = written(docs.join(sample, "doc_id"), "toxic-examples")
+    scored = toxic_clauses.score_toxicity(docs, toxic_clauses.fit_toxicity(examples))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
