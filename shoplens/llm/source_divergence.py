@@ -132,20 +132,24 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, prior: int = 5,
     all price differences. Part 'term' has the ``top`` terms that the source uses more than its
     language does. Repeated rows count as often as they occur; no rows give no result."""
     texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    # Dealt by term, the counts of all sources meet, and rare terms go before anything is written.
+    by_term = Window.partitionBy("lang", "term")
     uses = written(
         texts.mapInPandas(_count_terms, "lang string, source string, term string, uses long, docs long")
+        .repartition("lang", "term")
         .groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
-        .withColumn("party", F.concat(F.lit("="), "source")), "source-terms")
+        .withColumn("docs", F.sum("docs").over(by_term))
+        .where((F.col("term") == "") | (F.col("docs") >= least_docs))
+        .select("lang", F.concat(F.lit("="), "source").alias("party"), "term", "uses"), "source-terms")
 
     # Terms get numbers by block. Blocks are dealt by hash, so all have about the same size.
-    kept = (uses.where("term != ''").groupBy("lang", "term")
-            .agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-            .where(F.col("docs") >= least_docs))
+    kept = uses.where("term != ''").groupBy("lang", "term").agg(F.sum("uses").alias("uses"))
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     blocks = F.floor(F.col("terms") / TERMS_PER_BLOCK) + 1
     in_block = Window.partitionBy("lang", "block")
     terms = written(
         kept.join(sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), blocks))
+        .repartition("lang", "block")
         .withColumn("id", F.row_number().over(in_block.orderBy("term")))
         .select("lang", "term", "block", "id", "uses", "terms"), "kept-terms")
 
