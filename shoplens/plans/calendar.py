@@ -15,6 +15,7 @@ from shoplens.operators.aggregates import (
     with_share,
     with_total,
 )
+from shoplens.operators.joins import keep_matching
 from shoplens.plans.sales_tables import (
     with_order_time,
     FACT_WITH_TS_CTE,
@@ -100,12 +101,13 @@ def top_products_per_month(fact: DataFrame, k: int = 3) -> DataFrame:
             .select("month", "position", "product_id", "lines"))
 
 
-def pareto_product_classes(fact: DataFrame) -> DataFrame:
-    """ABC classes by revenue: 'A' while the products ahead hold under 80% of revenue, 'B'
+def pareto_product_classes(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """ABC classes of the ``known`` products (by objectID) by revenue: 'A' while the products ahead hold under 80% of revenue, 'B'
     under 95%, else 'C'. Sums are exact decimals; the running total is computed over range
     partitions, never in one task."""
-    revenue = (fact.groupBy("product_id")
-               .agg(sum_or_zero(comma_amount(F.col("price_MRP"))).alias("_rev")))
+    revenue = keep_matching(
+        lines.groupBy("product_id").agg(sum_or_zero(comma_amount(F.col("price_MRP"))).alias("_rev")),
+        known, "product_id", "objectID")
     order = [F.desc("_rev"), F.asc("product_id")]
     running = global_running_sum(revenue, "_rev", order, "_cum")
     joined = with_total(running, "_rev")

@@ -44,14 +44,15 @@ def products_never_sold(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def orders_missing_product(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Raw order lines whose product_id is null or not in the catalog, per product_id value."""
-    missing = drop_matching(lines, catalog_keys(records), "product_id", "objectID")
-    return (missing.withColumn("order_ts", order_ts(F.col("timestamp")))
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.min("order_ts").alias("first_order_ts"),
-                 F.max("order_ts").alias("last_order_ts")))
+    """Raw order lines whose product_id is null or not in the catalog, per product_id value. Lines
+    are summed up by product first, so a hot product meets the catalog as a single row."""
+    products = (lines.withColumn("order_ts", order_ts(F.col("timestamp")))
+                .groupBy("product_id")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_distinct("order_id").alias("orders"),
+                     F.min("order_ts").alias("first_order_ts"),
+                     F.max("order_ts").alias("last_order_ts")))
+    return drop_matching(products, catalog_keys(records), "product_id", "objectID")
 
 
 def price_band_sales(fact: DataFrame) -> DataFrame:

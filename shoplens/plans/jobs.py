@@ -7,6 +7,7 @@ they call take DataFrames and can be reused on any source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.plans import (
     approximate,
@@ -14,18 +15,22 @@ from shoplens.plans import (
     calendar,
     catalog_clusters,
     catalog_reports,
+    csv_tables,
     customers,
     exports,
     incremental,
     landing_jobs,
     market_basket,
     models,
+    order_tables,
     places,
     refresh,
     reports,
+    revisions,
     sales_tables,
     trends,
 )
+from shoplens.schemas import CATALOG_COLUMNS, ID_COLUMNS
 from shoplens.session import scratch_dir, written_table
 from shoplens.sources import landing as landing_source
 from shoplens.sources import listings
@@ -37,13 +42,15 @@ from shoplens.sources.tables import (
 )
 
 
-def _fact_and_catalog(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The fact (with each line's ``order_ts`` for time-based reports) and the catalog.
+def _fact_and_catalog(spark: SparkSession, root: str,
+                      *fields: str) -> tuple[DataFrame, DataFrame]:
+    """The fact (with each line's ``order_ts`` for time-based reports) and the catalog, both with
+    the catalog ``fields`` that a report needs besides the product id.
 
     The catalog is written before the join: with its aggregate in the same plan, adaptive
     execution could not split the partition of a hot product."""
-    catalog = written_table(sales_tables.dedup_catalog(read_product_records(spark, root)),
-                            "catalog")
+    catalog = written_table(sales_tables.dedup_catalog(read_product_records(spark, root),
+                                                       ["objectID", *fields]), "catalog")
     fact = sales_tables.build_fact(read_order_lines(spark, root), catalog, with_time=True)
     return fact, catalog
 
@@ -76,14 +83,17 @@ def filter_known_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_job(spark: SparkSession, root: str) -> DataFrame:
-    return _fact_and_catalog(spark, root)[0].select(*sales_tables.FACT_COLUMNS)
+    return _fact_and_catalog(spark, root, *(c for c in CATALOG_COLUMNS if c != "objectID"))[0] \
+        .select(*sales_tables.FACT_COLUMNS)
 
 
 # -- the eleven reports ------------------------------------------------------------------------
 
 def _report(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        fact, catalog = _fact_and_catalog(spark, root)
+        fact, catalog = _fact_and_catalog(spark, root, *reports.CATALOG_FIELDS.get(name, ()))
+        if name in reports.BY_PRODUCT:
+            fact = sales_tables.type_order_lines(read_order_lines(spark, root))
         return reports.REPORTS[name](fact, catalog)
     job.__name__ = f"{name}_job"
     job.__doc__ = f"The {name.replace('_', ' ')} report from the tables under ``root``."
@@ -136,7 +146,8 @@ def top_products_per_month_job(spark, root):
 
 
 def pareto_product_classes_job(spark, root):
-    return calendar.pareto_product_classes(_fact_and_catalog(spark, root)[0])
+    return calendar.pareto_product_classes(
+        _typed(spark, root), sales_tables.catalog_keys(read_product_records(spark, root)))
 
 
 def status_by_month_job(spark, root):
@@ -200,7 +211,7 @@ def seller_performance_job(spark, root):
 
 
 def category_level_rollup_job(spark, root):
-    return catalog_reports.category_level_rollup(_fact_and_catalog(spark, root)[0])
+    return catalog_reports.category_level_rollup(_fact_and_catalog(spark, root, "categories")[0])
 
 
 def products_never_sold_job(spark, root):
@@ -214,11 +225,11 @@ def orders_missing_product_job(spark, root):
 
 
 def price_band_sales_job(spark, root):
-    return catalog_reports.price_band_sales(_fact_and_catalog(spark, root)[0])
+    return catalog_reports.price_band_sales(_fact_and_catalog(spark, root, "price_range")[0])
 
 
 def free_shipping_share_job(spark, root):
-    return catalog_reports.free_shipping_share(_fact_and_catalog(spark, root)[0])
+    return catalog_reports.free_shipping_share(_fact_and_catalog(spark, root, "free_shipping")[0])
 
 
 def catalog_field_profile_job(spark, root):
@@ -370,13 +381,9 @@ def product_recommendations_job(spark, root):
 
 def build_sales_tables_job(spark, root):
     """Build and publish catalog, orders and fact; return the published fact."""
-    out = scratch_dir(spark, "sales-tables")
-    tables = sales_tables.build_sales_tables(read_order_lines(spark, root),
-                                             read_product_records(spark, root))
-    run_dir = f"{out}/runs/{refresh.new_run_id()}"
-    for name in refresh.TABLES:
-        getattr(tables, name).write.mode("errorifexists").parquet(f"{run_dir}/{name}")
-    return spark.read.parquet(f"{run_dir}/fact")
+    return refresh.publish_sales_tables(spark, read_order_lines(spark, root),
+                                        read_product_records(spark, root),
+                                        scratch_dir(spark, "sales-tables"))
 
 
 def refresh_reports_job(spark, root):
@@ -394,6 +401,47 @@ def export_fact_csv_job(spark, root):
     return exports.export_and_read_back(fact_job(spark, root), scratch_dir(spark, "fact-csv"))
 
 
+def scan_table_csv_job(spark, root):
+    """Export the known order lines and the catalog, reload both without a schema, write them again
+    in the types found, and return the profile of all their columns."""
+    lines, records = read_order_lines(spark, root), read_product_records(spark, root)
+    tables = {"orders": sales_tables.filter_known_products(lines, records),
+              "catalog": sales_tables.dedup_catalog(records)}
+    profiles = []
+    for name, table in tables.items():
+        out = scratch_dir(spark, f"{name}-csv")
+        exports.export(table, out)
+        text = csv_tables.read_text_table(spark, exports.current_folder(spark, out))
+        profile = written_table(csv_tables.profile_columns(
+            text, text=ID_COLUMNS, number=["price"]), f"{name}-profile")
+        written_table(csv_tables.with_types(text, profile), f"{name}-typed")
+        profiles.append(profile.select(F.lit(name).alias("table_name"), "column_name", "row_count",
+                                       "nulls", "inferred_type"))
+    return profiles[0].unionByName(profiles[1])
+
+
+def split_order_tables_job(spark, root):
+    """Write orders, items and payments as tables and return the orders."""
+    typed = sales_tables.type_order_lines(read_order_lines(spark, root))
+    return order_tables.split_order_tables(spark, typed, scratch_dir(spark, "order-tables"))
+
+
+def order_status_history_job(spark, root):
+    """Write the status history of all orders and return it."""
+    return written_table(revisions.order_status_history(
+        read_order_lines(spark, root), read_landing_files(spark, root)), "order-status-history")
+
+
+def monthly_sales_revisions_job(spark, root):
+    return revisions.monthly_sales_revisions(read_order_lines(spark, root),
+                                             read_landing_files(spark, root))
+
+
+def landing_version_diff_job(spark, root):
+    return revisions.landing_version_diff(read_order_lines(spark, root),
+                                          read_landing_files(spark, root))
+
+
 def refresh_after_drops_job(spark, root):
     return incremental.refresh_after_drops(spark, read_order_lines(spark, root),
                                            read_product_records(spark, root),

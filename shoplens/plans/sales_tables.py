@@ -6,9 +6,9 @@ the catalog, with that product's catalog record attached.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
@@ -80,23 +80,29 @@ def coerce_amounts(lines: DataFrame) -> DataFrame:
                         comma_amount(F.col("amount_text")).alias("comma"))
 
 
-def fix_order_status(lines: DataFrame, fixes: dict[str, str] | None = None) -> DataFrame:
-    """Replace whole status values exactly (case-sensitive); everything else is untouched."""
-    fixes = STATUS_FIXES if fixes is None else fixes
-    status = F.col("order_status")
-    for wrong, right in fixes.items():
+def repaired_status(status: Column, fixes: dict[str, str] | None = None) -> Column:
+    """An order status with whole known misspellings replaced (case-sensitive)."""
+    for wrong, right in (STATUS_FIXES if fixes is None else fixes).items():
         status = F.when(status == F.lit(wrong), F.lit(right)).otherwise(status)
-    return lines.withColumn("order_status", status)
+    return status
+
+
+def fix_order_status(lines: DataFrame, fixes: dict[str, str] | None = None) -> DataFrame:
+    """Replace misspelt status values; everything else is untouched."""
+    return lines.withColumn("order_status", repaired_status(F.col("order_status"), fixes))
 
 
-def dedup_catalog(records: DataFrame) -> DataFrame:
-    """One record per non-null objectID, kept whole: the smallest by (src_file, src_pos)."""
-    return first_per_key(records, "objectID", ["src_file", "src_pos"], keep=CATALOG_COLUMNS)
+def dedup_catalog(records: DataFrame, fields: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
+    """One record per non-null objectID, kept whole: the smallest by (src_file, src_pos). Name the
+    ``fields`` that are needed, and no others (such as long descriptions) are read."""
+    return first_per_key(records, "objectID", ["src_file", "src_pos"], keep=fields)
 
 
 def catalog_keys(records: DataFrame) -> DataFrame:
-    """The distinct non-null objectIDs, without building whole catalog records."""
-    return records.select("objectID").where(F.col("objectID").isNotNull()).distinct()
+    """The non-null objectIDs of product records (or of the catalog), for membership filters. They
+    stay repeated: filters don't mind, and without an aggregate in the plan, adaptive execution can
+    split the lines of a hot product."""
+    return records.select("objectID").where(F.col("objectID").isNotNull())
 
 
 def filter_known_products(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -112,33 +118,19 @@ def build_fact(lines: DataFrame, catalog: DataFrame, keep_source: bool = False,
     """Typed, status-corrected order lines joined many-to-one to their catalog record.
 
     A plain inner equi-join: the catalog has no size bound, so the planner picks the strategy
-    and adaptive execution splits the hot product's partition. ``keep_source`` appends the
+    and adaptive execution splits the hot product's partition, given a catalog that was written
+    before. It may hold only some of its fields; the fact then has only those. ``keep_source`` appends the
     line's ``src_file`` (used by incremental refreshes); ``with_time`` appends ``order_ts``
     (used by the time-based reports; unused columns are pruned away)."""
     typed = fix_order_status(type_order_lines(lines, with_time=with_time))
     left = typed.withColumnRenamed("rating", "rating_x")
-    right = catalog.select(*[F.col(c).alias("rating_y" if c == "rating" else c)
-                             for c in CATALOG_COLUMNS])
+    fields = [c for c in CATALOG_COLUMNS if c in catalog.columns]
+    right = catalog.select(*[F.col(c).alias("rating_y" if c == "rating" else c) for c in fields])
     joined = left.join(right, F.col("product_id") == F.col("objectID"), "inner")
-    cols = FACT_COLUMNS + (["src_file"] if keep_source else []) + (["order_ts"] if with_time else [])
+    cols = FACT_ORDER_COLUMNS + right.columns + (["src_file"] if keep_source else []) + (["order_ts"] if with_time else [])
     return joined.select(*cols)
 
 
-@dataclass
-class SalesTables:
-    catalog: DataFrame
-    orders: DataFrame
-    fact: DataFrame
-
-
-def build_sales_tables(lines: DataFrame, records: DataFrame) -> SalesTables:
-    """The three tables of a load, as lazy DataFrames."""
-    catalog = dedup_catalog(records)
-    return SalesTables(catalog=catalog,
-                       orders=filter_known_products(lines, records),
-                       fact=build_fact(lines, catalog))
-
-
 def with_order_time(df: DataFrame) -> DataFrame:
     """``df`` with ``order_ts``: kept when already present, else read from the normalized
     ``timestamp`` text (as when a written fact table is read back)."""

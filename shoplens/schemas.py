@@ -12,6 +12,9 @@ ORDER_COLUMNS = [
     "customer_state", "seller_id", "seller_city", "seller_state", "payment_installments",
 ]
 
+# Columns of orders and catalog that identify something: text, also where all are digits.
+ID_COLUMNS = ["order_id", "customer_id", "product_id", "seller_id", "objectID"]
+
 # Order columns that hold whole numbers, and those that hold measurements.
 INTEGER_COLUMNS = ["quantity", "rating", "payment_installments"]
 NUMBER_COLUMNS = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]

@@ -2,8 +2,10 @@
 scans, and group limits for top-k per group."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.plans import jobs
+from shoplens.operators import joins
+from shoplens.plans import calendar, catalog_reports, jobs, reports
 
 PLANNED = [
     "fact_job", "top_products_job", "top_categories_job", "top_customers_by_orders_job",
@@ -29,14 +31,71 @@ def test_no_cross_joins_or_row_udfs(spark, small_root, name):
         assert "ArrowEvalPython" not in plan
 
 
-def test_report_scans_only_needed_columns(spark, small_root):
-    plan = _plan(jobs.top_customers_by_orders_job(spark, small_root))
-    order_scan = [line for line in plan.splitlines() if "order_lines.parquet" in line][0]
-    assert "customer_id" in order_scan and "description" not in order_scan
-    assert "payment_type" not in order_scan
-    # Only ids are needed from the catalog: the record-keeping aggregate is pruned away.
-    record_scan = [line for line in plan.splitlines() if "product_records.parquet" in line][0]
-    assert "description" not in record_scan
+def _scan(plan: str, table: str) -> str:
+    """What the plan reads of a table: its columns."""
+    found = [line for line in plan.splitlines() if table in line]
+    return found[0].split("ReadSchema:")[-1] if found else ""
+
+
+@pytest.mark.parametrize("name, used, unused", [
+    ("top_customers_by_orders", ["objectID"], ["description", "name", "categories"]),
+    ("top_categories", ["objectID", "categories"], ["description", "name"]),
+])
+def test_report_reads_only_needed_columns(spark, small_root, monkeypatch, name, used, unused):
+    """Of the order lines, and of the catalog, which is written first with what the report uses."""
+    catalog_plans = []
+    write = jobs.written_table
+    monkeypatch.setattr(jobs, "written_table",
+                        lambda df, table: catalog_plans.append(_plan(df)) or write(df, table))
+    plan = _plan(getattr(jobs, f"{name}_job")(spark, small_root))
+    order_scan = _scan(plan, "order_lines.parquet")
+    assert "product_id" in order_scan and "payment_type" not in order_scan
+    record_scan = _scan(catalog_plans[0], "product_records.parquet")
+    assert all(c in record_scan for c in used) and not any(c in record_scan for c in unused)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, small_root, tmp_path_factory):
+    """Order lines in 24 files, half of them of one product, and settings that show the skew."""
+    root = str(tmp_path_factory.mktemp("skewed"))
+    lines = spark.read.parquet(f"{small_root}/order_lines.parquet")
+    records = spark.read.parquet(f"{small_root}/product_records.parquet")
+    hot = records.where("objectID is not null").first()["objectID"]
+    skewed = lines.withColumn("product_id", F.when(F.rand(1) < 0.5, hot).otherwise(F.col("product_id")))
+    skewed.repartition(24).write.parquet(f"{root}/order_lines.parquet")
+    records.write.parquet(f"{root}/product_records.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500b"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield root
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name", ["fact", "filter_known_products", "payment_type_counts",
+                                  "top_categories"])
+def test_lines_of_a_hot_product_are_split(spark, many_files, name):
+    result = getattr(jobs, f"{name}_job")(spark, many_files)
+    result.collect()
+    assert "skew=true" in _plan(result)
+
+
+@pytest.mark.parametrize("name", ["top_products", "top_product_weights", "pareto_product_classes",
+                                  "orders_missing_product"])
+def test_products_are_totalled_before_they_meet_the_catalog(spark, many_files, monkeypatch, name):
+    """No join reads order lines: below each there is an aggregate by product."""
+    rows = []
+    for module, join in ((reports, "keep_matching"), (calendar, "keep_matching"),
+                         (catalog_reports, "drop_matching")):
+        monkeypatch.setattr(module, join, lambda df, *a, do=getattr(joins, join):
+                            rows.append(df) or do(df, *a))
+    getattr(jobs, f"{name}_job")(spark, many_files)
+    assert rows[0].count() == rows[0].select("product_id").distinct().count()
 
 
 def test_top_per_month_limits_groups_before_the_window(spark, small_root):
