@@ -4,14 +4,18 @@ after every arrival, and stop and restart between arrivals."""
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.plans import incremental, landing_jobs, reports
+from shoplens.plans import incremental, landing_jobs, refresh, reports
 from shoplens.plans.sales_tables import build_fact, dedup_catalog
 from shoplens.session import scratch_dir
+from shoplens.sources.landing import scan_rejects
 from shoplens.streaming import ingest
 from shoplens.streaming.ingest import monthly_counts, months_from_counts
+from shoplens.streaming.reports import stream_report_refresh
+from shoplens.streaming.store import LandedFileStore
 from tests.canon import canon_rows
 
 
@@ -155,3 +159,44 @@ def test_catalog_history_can_start_before_any_product_file_lands(spark, tables):
     got = landing_jobs.update_catalog_history(records, landing, state)
     want = landing_jobs.catalog_history_scd2(records, landing)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
+
+
+def _stopping(real, times=1):
+    """``real``, but the first calls stop the job before they do anything."""
+    left = [times]
+
+    def call(*args, **kwargs):
+        if left[0]:
+            left[0] -= 1
+            raise InterruptedError("stopped for the test")
+        return real(*args, **kwargs)
+    return call
+
+
+def test_rejects_survive_a_stop_before_the_commit(spark, tables, monkeypatch):
+    lines, _, landing = tables
+    drops, state = _drops(spark, landing, 2), scratch_dir(spark, "test-stream")
+    monkeypatch.setattr(LandedFileStore, "commit", _stopping(LandedFileStore.commit))
+    with pytest.raises(StreamingQueryException):
+        ingest.stream_order_files(spark, lines, drops, state)
+    got = ingest.stream_order_files(spark, lines, drops, state)
+    want = landing_jobs.current_order_lines(lines, landing)
+    assert canon_rows(got.collect()) == canon_rows(want.select(*got.columns).collect())
+    rejects = ingest.read_rejects(spark, state)
+    parts = [scan_rejects(part).select("src_file", "reason", "n_rows") for part in _chunks(landing, 2)]
+    assert canon_rows(rejects.drop("batch").collect()) == canon_rows(
+        parts[0].unionByName(parts[1]).collect())
+
+
+def test_reports_survive_a_stop_while_they_are_published(spark, tables, monkeypatch):
+    lines, records, landing = tables
+    drops, state, out = _drops(spark, landing, 1), *(scratch_dir(spark, "test") for _ in range(2))
+    stopped = dict(refresh.REPORTS, monthly_sales=_stopping(refresh.REPORTS["monthly_sales"]))
+    monkeypatch.setattr(refresh, "REPORTS", stopped)
+    with pytest.raises(StreamingQueryException):
+        stream_report_refresh(spark, lines, records, drops, state, out)
+    counts = dict(stream_report_refresh(spark, lines, records, drops, state, out).collect())
+    assert counts["top_products"] == 10 and counts["monthly_sales"] >= 36
+    want = build_fact(landing_jobs.current_order_lines(lines, landing),
+                      landing_jobs.refresh_catalog_from_drops(records, landing))
+    assert counts["fact"] == want.count()
