@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import (
     approximate,
     audits,
+    bucket_audit,
     calendar,
     catalog_clusters,
     catalog_reports,
@@ -19,13 +20,16 @@ from shoplens.plans import (
     customers,
     exports,
     incremental,
+    label_repairs,
     landing_jobs,
     market_basket,
     models,
     order_tables,
     places,
+    price_response,
     refresh,
     reports,
+    repurchase,
     revisions,
     sales_tables,
     trends,
@@ -442,6 +446,28 @@ def landing_version_diff_job(spark, root):
                                           read_landing_files(spark, root))
 
 
+def audit_bucket_load_job(spark, root):
+    return bucket_audit.audit_bucket_load(
+        read_object_listings(spark, root), read_order_lines(spark, root),
+        read_product_records(spark, root), read_landing_files(spark, root))
+
+
+def repair_reversed_labels_job(spark, root):
+    """Write all order lines with reversed labels repaired, and return the repairs."""
+    typed = sales_tables.type_order_lines(read_order_lines(spark, root))
+    repairs = written_table(label_repairs.find_reversed_labels(typed), "label-repairs")
+    written_table(label_repairs.repair_labels(typed, repairs), "repaired-lines")
+    return repairs
+
+
+def category_price_elasticity_job(spark, root):
+    return price_response.category_price_elasticity(_fact_and_catalog(spark, root)[0])
+
+
+def repurchase_prediction_job(spark, root):
+    return repurchase.repurchase_prediction(_typed(spark, root))
+
+
 def refresh_after_drops_job(spark, root):
     return incremental.refresh_after_drops(spark, read_order_lines(spark, root),
                                            read_product_records(spark, root),

@@ -6,7 +6,7 @@ all objects of the bucket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LISTING_COLUMNS = ["snapshot_at", "path", "size_bytes", "updated_at", "generation", "md5_hash"]
@@ -20,6 +20,13 @@ def _numbered(listings: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(numbered), "snapshot_at")
 
 
+def object_kind(path: Column) -> Column:
+    """What an object of the bucket holds, by its path."""
+    return (F.when(path.startswith("orders/") & path.endswith(".csv"), F.lit("orders"))
+            .when(path.startswith("products/") & path.endswith(".json"), F.lit("products"))
+            .otherwise(F.lit("other")))
+
+
 def list_source_files(listings: DataFrame) -> DataFrame:
     """Every object of the latest snapshot with size, update time and kind: 'orders' for
     orders/...csv, 'products' for products/...json, else 'other'. Nothing is skipped, including
@@ -27,11 +34,7 @@ def list_source_files(listings: DataFrame) -> DataFrame:
     latest = listings.agg(F.max("snapshot_at").alias("snapshot_at"))
     rows = (listings.join(F.broadcast(latest), "snapshot_at")
             .dropDuplicates(["path"]))
-    path = F.col("path")
-    kind = (F.when(path.startswith("orders/") & path.endswith(".csv"), F.lit("orders"))
-            .when(path.startswith("products/") & path.endswith(".json"), F.lit("products"))
-            .otherwise(F.lit("other")))
-    return rows.select("path", "size_bytes", "updated_at", kind.alias("kind"))
+    return rows.select("path", "size_bytes", "updated_at", object_kind(F.col("path")).alias("kind"))
 
 
 def sync_bucket_objects(listings: DataFrame) -> DataFrame:
