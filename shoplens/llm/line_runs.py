@@ -125,15 +125,18 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
         "times array<int>"), "line-hashes")
     marks = lines.select("doc_id", F.explode(F.arrays_zip("marks", "times")).alias("m")).select(
         "doc_id", F.col("m.marks").alias("mark"), F.col("m.times").alias("times"))
-    shared = marks.groupBy("mark").agg(F.sum("times").alias("n")).where("n > 1").select("mark")
+    # Written before the join: with the aggregate in its plan, a common line could not be split.
+    shared = written(marks.groupBy("mark").agg(F.sum("times").alias("n")).where("n > 1")
+                     .select("mark"), "shared-lines")
     # A document's own fingerprints come back to it as one list, no longer than its lines.
     found = marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("shared"))
     windows = written(
         lines.select("doc_id", "at", "lines", "words").join(found, "doc_id").mapInPandas(
             _windows_around(least_words), "run long, doc_id long, first int, last int"),
         "line-runs")
-    origin = windows.groupBy("run").agg(F.min(F.struct("doc_id", "first")).alias("origin"),
-                                        F.count("*").alias("n")).where("n > 1").drop("n")
+    origin = written(windows.groupBy("run").agg(
+        F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
+        .where("n > 1").drop("n"), "run-origins")
     later = windows.join(origin, "run").where(F.struct("doc_id", "first") > F.col("origin"))
     return written(later.groupBy("doc_id").agg(
         F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-runs")
@@ -167,7 +170,8 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     pass through. Rows with equal ``doc_id`` are treated as one document."""
     runs = repeated_runs(docs, least_words)
     others = [c for c in docs.columns if c not in ("text", "n_removed", "runs")]
-    joined = docs.select(*others, "text").join(runs, "doc_id", "left")
+    # The runs grow with the texts, so they are never broadcast, however few there are at first.
+    joined = docs.select(*others, "text").join(runs.hint("merge"), "doc_id", "left")
     cut = joined.withColumn("_cut", F.pandas_udf(
         _without_runs, "struct<text string, n_removed long>")("text", "runs"))
     order = [F.col("_cut.text").alias("text") if c == "text" else F.col(c)
