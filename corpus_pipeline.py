@@ -48,9 +48,10 @@ def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, with ``size`` and ``taken``, the words that each contributes."""
+    """The documents of the mix, with ``size`` and ``taken``, the words that each has and contributes.
+    They replace columns of these names."""
     mix = mix_sources(docs, document_quality()).where("taken > 0")
-    return docs.join(mix.select("doc_id", "size", "taken"), "doc_id")
+    return docs.drop("size", "taken").join(mix.select("doc_id", "size", "taken"), "doc_id")
 
 
 STAGES = [
