@@ -4,10 +4,13 @@ Every text gets base counts and a vector of intensities: word length, symbols pe
 of repeated lines and share of repeated words, each transformed to even out its scale. Per
 language and source, the minimum covariance determinant method finds the centre and covariance
 of the most concentrated part of the vectors, so that junk cannot widen the limits that should
-catch it. Texts far from the centre by Mahalanobis distance are rejected."""
+catch it. The estimate of a source with few texts leans on that of its language. Texts far from
+the centre by Mahalanobis distance are rejected."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,17 @@ CORE_SHARE = 0.75
 CORE_SCALE = 1.49
 
 
+def distance_limit(share: float) -> float:
+    """The Mahalanobis distance that this share of a 4-dimensional normal distribution exceeds.
+
+    The squared distance x follows chi-square with 4 degrees of freedom, which exceeds x with
+    probability (1 + x / 2) exp(-x / 2); solved for x by fixed-point iteration."""
+    x = 0.0
+    for _ in range(100):
+        x = 2 * math.log((1 + x / 2) / share)
+    return math.sqrt(x)
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with the base counts of each text in place of ``text``: ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
@@ -138,34 +152,54 @@ def core_estimates(vectors: DataFrame) -> DataFrame:
         estimates, last = following, estimates
 
 
-def judge_quality(docs: DataFrame, max_distance: float = 9.0,
-                  least_group: int = 200) -> DataFrame:
+def _towards_language(estimates: DataFrame, sources: DataFrame, weight: float) -> DataFrame:
+    """Estimates per source, drawn towards its language's as if ``weight`` texts like the
+    language's were added. ``sources`` has ``grp``, the language's group ``_pool`` and ``n``."""
+    d = len(FEATURES)
+    cells = [(i, j) for i in range(d) for j in range(i + 1)]
+
+    def named(key: str, mark: str) -> DataFrame:
+        return estimates.select(
+            F.col("grp").alias(key), *[F.col(f"m{i}").alias(f"{mark}m{i}") for i in range(d)],
+            *[sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j + 1)), F.lit(0.0))
+              .alias(f"{mark}s{i}{j}") for i, j in cells])
+
+    own = F.col("n") / (F.col("n") + F.lit(weight))
+    names = [f"m{i}" for i in range(d)] + [f"s{i}{j}" for i, j in cells]
+    both = sources.join(named("grp", "_own_"), "grp").join(named("_pool", "_all_"), "_pool")
+    return _factored(both.select("grp", *[
+        (own * F.col(f"_own_{x}") + (1 - own) * F.col(f"_all_{x}")).alias(x) for x in names]))
+
+
+def judge_quality(docs: DataFrame, false_rejects: float = 1e-9,
+                  language_weight: float = 200.0) -> DataFrame:
     """Base counts and the verdict ``kept`` for every document.
 
     ``docs`` has ``doc_id``, ``lang``, ``source`` and ``text``; other columns are ignored.
     ``base_failed`` marks texts under 50 words or with more than half their words in repeated
     3-word windows; null and empty texts are among them. The others are judged by ``distance``,
-    in robust standard deviations, within their language and source. Groups of fewer than
-    ``least_group`` such texts, which cannot support an estimate, are judged together per
-    language; null is a language and a source like any other. Repeated rows stay repeated."""
+    in robust standard deviations, within their language and source. The limit is the distance
+    that a share of ``false_rejects`` of normally distributed texts would exceed. A source's
+    estimate counts by its number of such texts, its language's as ``language_weight`` texts;
+    null is a language and a source like any other. Repeated rows stay repeated."""
     counted = written(text_counts(docs.select("doc_id", "lang", "source", "text")), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    counted = counted.withColumn("base_failed", failed)
-    sound = counted.where(~F.col("base_failed"))
-    by = F.xxhash64(F.col("lang"), F.col("lang").isNull(), F.col("source"),
-                    F.col("source").isNull())
-    pooled = F.xxhash64(F.col("lang"), F.col("lang").isNull())
-    groups = written(sound.groupBy("lang", "source").count().select(
-        by.alias("_by"),
-        F.when(F.col("count") < least_group, pooled).otherwise(by).alias("grp")), "quality-groups")
-    vectors = counted.withColumn("_by", by).join(groups, "_by", "left").drop("_by")
+    pool = [F.col("lang"), F.col("lang").isNull()]
+    vectors = (counted.withColumn("base_failed", failed)
+               .withColumn("_pool", F.xxhash64(*pool))
+               .withColumn("grp", F.xxhash64(*pool, F.col("source"), F.col("source").isNull())))
     for name, feature in zip(FEATURES, _features()):
         vectors = vectors.withColumn(name, feature)
-    vectors = written(vectors, "quality-vectors")
-    estimates = core_estimates(vectors.where(~F.col("base_failed")).select("grp", *FEATURES))
+    vectors = written(vectors.drop("lang", "source"), "quality-vectors")
+    sound = vectors.where(~F.col("base_failed"))
+    sources = written(sound.groupBy("grp", "_pool").agg(F.count(F.lit(1)).alias("n")),
+                      "quality-sources")
+    estimates = core_estimates(sound.select(
+        F.explode(F.array("grp", "_pool")).alias("grp"), *FEATURES))
+    estimates = written(_towards_language(estimates, sources, language_weight), "quality-limits")
     judged = _distance(vectors.join(estimates, "grp", "left"))
     distance = F.when(~F.col("base_failed"), F.sqrt("d2"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", distance.alias("distance"),
-        (~F.col("base_failed") & (distance <= max_distance)).alias("kept"))
+        (~F.col("base_failed") & (distance <= distance_limit(false_rejects))).alias("kept"))
