@@ -4,7 +4,8 @@ Numbers, names and units of a text are replaced by typed placeholders. Windows o
 template are hashed and joined with those of the benchmark items. For each pair that meets, the
 texts are then aligned, and the values behind the placeholders must map one to one: a question
 with every 3 turned into 5 and every Alice into Carol matches, a chance likeness does not. A value
-that breaks the mapping ends the match there, not the whole of it."""
+that breaks the mapping ends the match there, not the whole of it. The operator between two numbers
+belongs to the template, so a sum of other numbers is found by its sequence of operators."""
 
 from __future__ import annotations
 
@@ -24,6 +25,10 @@ UNITS = ("g kg mg lb lbs oz mm cm m km inch inches ft feet yard yards mile miles
          "percent degree degrees").split()
 LITERAL, NUMBER, NAME, UNIT = range(4)
 WINDOW = 8
+TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_OPERATOR = np.zeros(256, dtype=bool)
+_OPERATOR[list(b"+-*/^=<>")] = True
+_FIRST_OPERATOR = np.uint64(256)  # template values of numbers after an operator start here
 _VERBATIM = np.uint64(1 << 63)  # set in the hashes of windows that only equal words share
 
 
@@ -36,9 +41,10 @@ _UNIT_HASHES = np.sort(_hash_all(UNITS))
 
 
 def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: the template's hash (one value for all numbers, say), the token's own hash and
+    """Per token: the template's hash (one value for all names, say), the token's own hash and
     its kind. Tokens are runs of letters and digits; a capitalised one counts as a name, and a
-    unit only directly after a number."""
+    unit only directly after a number. Numbers have one template value, or one for each operator
+    that stands between them and a number before."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     starts, ends = word_spans(data, PUNCTUATION)
     own = span_hashes(data, starts, ends)
@@ -51,17 +57,31 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after_number = np.flatnonzero(kinds[:-1] == NUMBER) + 1
     place = np.minimum(np.searchsorted(_UNIT_HASHES, own[after_number]), len(_UNIT_HASHES) - 1)
     kinds[after_number[_UNIT_HASHES[place] == own[after_number]]] = UNIT
-    return np.where(kinds == LITERAL, own, kinds.astype(np.uint64)), own, kinds
+    tokens = np.where(kinds == LITERAL, own, kinds.astype(np.uint64))
+    second_number = np.flatnonzero((kinds[:-1] == NUMBER) & (kinds[1:] == NUMBER)) + 1
+    gap = ends[second_number - 1]
+    sign = data[gap + (data[gap] == 32)]
+    known = _OPERATOR[sign]
+    tokens[second_number[known]] = _FIRST_OPERATOR + sign[known]
+    return tokens, own, kinds
+
+
+def _telling(tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Which tokens set a template apart: words, and operators other than the one before."""
+    signed = (kinds == NUMBER) & (tokens >= _FIRST_OPERATOR)
+    signed[1:] &= tokens[1:] != tokens[:-1]
+    return (kinds == LITERAL) | signed
 
 
 def template_windows(tokens: np.ndarray, own: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """One hash per window. Windows of mostly placeholders are alike in too many texts, so they are
-    hashed by their own words; these hashes are larger than all others."""
+    hashed by their own words; these hashes are larger than all others. A text shorter than a
+    window has one such hash for all its words."""
     if len(tokens) < WINDOW:
-        return np.zeros(0, dtype=np.uint64)
+        return shingle_hashes(own, WINDOW) | _VERBATIM
     hashes = shingle_hashes(tokens, WINDOW) & ~_VERBATIM
-    literal = np.concatenate([[0], np.cumsum(kinds == LITERAL)])
-    vague = np.flatnonzero(literal[WINDOW:] - literal[:-WINDOW] < WINDOW // 2)
+    telling = np.concatenate([[0], np.cumsum(_telling(tokens, kinds))])
+    vague = np.flatnonzero(telling[WINDOW:] - telling[:-WINDOW] < WINDOW // 2)
     words = np.zeros(len(vague), dtype=np.uint64)
     for k in range(WINDOW):
         words = mix(words + own[vague + k])
@@ -111,8 +131,12 @@ def _mapped_run(start: int, end: int, slots: list[tuple[int, int, int]], least_r
 
 def matched_tokens(text: str, item: str, least_run: int) -> int:
     """Length of the longest aligned stretch that is equal word for word, or whose templates agree
-    and whose placeholder values map one to one; 0 if none reaches ``least_run``."""
+    and whose placeholder values map one to one; 0 if none reaches ``least_run``, or the whole item
+    where that is shorter. An item shorter than a window must be the whole text."""
     (doc, doc_own, doc_kinds), (question, own, kinds) = template(text), template(item)
+    if min(len(doc), len(question)) < WINDOW:
+        return len(question) if np.array_equal(doc_own, own) else 0
+    least_run = min(least_run, len(question))
     left = template_windows(doc, doc_own, doc_kinds)
     right = template_windows(question, own, kinds)
     order = np.argsort(right, kind="stable")
@@ -144,9 +168,10 @@ def _selected_windows(width: int):
         for frame in batches:
             keys, found = [], []
             for key, text in zip(frame["id"], frame["text"]):
-                windows = template_windows(*template(text))
-                n = len(windows) - width + 1
-                if n > 0 and width > 1:
+                tokens, own, kinds = template(text)
+                windows = template_windows(tokens, own, kinds)
+                if len(tokens) >= WINDOW and width > 1:
+                    n = max(len(windows) - width + 1, 0)
                     windows = np.min([windows[k:k + n] for k in range(width)], axis=0)
                 windows = np.unique(windows)
                 keys.append(np.full(len(windows), key, dtype=np.int64))
@@ -159,19 +184,24 @@ def _selected_windows(width: int):
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, least_run: int = 13) -> DataFrame:
     """``doc_id``, ``item_id`` and ``n_matched`` for each document that holds at least
     ``least_run`` consecutive tokens of a benchmark item, wording or template. Where an item has
-    little but numbers and names, only its wording is found.
+    little but names and numbers without operators, only its wording is found.
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Items of
-    fewer than ``least_run`` tokens are too short to recognise and match nothing, like null and
-    empty texts. A document that matches several items has a row for each."""
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. An item of
+    fewer than ``least_run`` tokens must be there as a whole; one of fewer than ``WINDOW`` tokens,
+    which ordinary texts may hold too, matches only documents with no other words. Null texts and
+    texts without words match nothing. A document that matches several items has a row for each;
+    repeated rows of a document or item count once."""
     shape = "id long, window long"
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     questions = written(items.select(F.col("item_id").alias("id"), "text")
                         .mapInPandas(_selected_windows(1), shape)
                         .select(F.col("id").alias("item_id"), "window"), "item-windows")
+    shortest = (items.select(F.regexp_count("text", F.lit(TOKEN)).alias("n"))
+                .where(F.col("n") >= WINDOW).agg(F.min("n")).first()[0])
+    width = min(least_run, shortest or least_run) - WINDOW + 1
     seen = texts.select(F.col("doc_id").alias("id"), "text").mapInPandas(
-        _selected_windows(least_run - WINDOW + 1), shape)
+        _selected_windows(width), shape)
     pairs = written(seen.join(questions, "window").select(F.col("id").alias("doc_id"), "item_id")
                     .distinct(), "item-pairs")
 

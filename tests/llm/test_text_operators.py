@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -180,6 +181,28 @@ def test_outliers_are_judged_within_their_group(spark):
     assert kept == set(range(300))
 
 
+def test_repetition_alone_can_make_an_outlier(spark):
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, 120), "en", "a") for i in range(300)]
+    rows.append((300, sentence(rng, 64) + "\nba de ki" * 19, "en", "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    lost = quality_outliers.judge_quality(docs).where("not kept").collect()
+    assert [(r.doc_id, r.base_failed) for r in lost] == [(300, False)]
+
+
+def test_outlier_limits_change_smoothly_with_the_size_of_a_source(spark):
+    rng = random.Random(11)
+    usual = [(i, sentence(rng, 120), "en", "a") for i in range(400)]
+    other = [(1000 + i, sentence(rng, 120).replace(" ", " # ", 20), "en", "b") for i in range(202)]
+    distances = []
+    for n in (2, 198, 202):
+        docs = spark.createDataFrame(usual + other[:n],
+                                     "doc_id long, text string, lang string, source string")
+        distances.append(quality_outliers.judge_quality(docs).where("doc_id = 1000").first().distance)
+    few, fewer, more = distances
+    assert few > fewer > more > 0.9 * fewer
+
+
 def test_mix_meets_targets_and_repeats(docs, texts):
     first = source_mixing.mix_sources(docs, F.lit(1.0)).collect()
     assert sorted(map(str, first)) == sorted(map(str, source_mixing.mix_sources(docs, F.lit(1.0))
@@ -211,7 +234,7 @@ def test_templates_find_questions_with_other_values(spark):
         (4, "nothing of the kind is asked here"), (5, None), (6, "too short")],
         "doc_id long, text string")
     found = template_matches.judge_contamination(docs, items).where("contaminated").collect()
-    assert {r.doc_id: r.item_id for r in found} == {1: 1, 2: 1}
+    assert {r.doc_id: r.item_id for r in found} == {1: 1, 2: 1, 6: 2}
 
 
 def test_a_changed_value_ends_a_template_match_only_there():
@@ -228,16 +251,44 @@ def test_a_changed_value_ends_a_template_match_only_there():
         chance, mixed.format(3, 4, "Ann", "Bob", 9, "Friday"), 13) == 0
 
 
-def test_questions_of_numbers_and_names_are_found_verbatim(spark):
+def test_short_items_match_as_wholes(spark):
+    ask = "Which of the {} rivers near {} is longest"
+    items = spark.createDataFrame([(1, ask.format(3, "Ulm")), (2, "Who won"), (3, "..."), (4, "")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"so then: {ask.format(3, 'Ulm')} and more of it"), (2, ask.format(5, "Rom")),
+        (3, "Which of the 3 rivers near Ulm is deepest"), (4, "who cares Who won that game"),
+        (5, "Who won?"), (6, "..."), (7, "")], "doc_id long, text string")
+    found = template_matches.find_contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.n_matched) for r in found} == {(1, 1, 9), (2, 1, 9), (5, 2, 2)}
+
+
+def test_most_benchmark_questions_are_found_with_other_values(spark, small_root):
+    """Every number and every capitalised word of an item gets another value, the same each time."""
+    items = spark.read.parquet(os.path.join(small_root, "benchmark.parquet"))
+    items = items.where("text is not null").select("item_id", "text")
+    asked = {r.item_id: r.text for r in items.collect()}
+    altered = [(i, re.sub(r"\b([0-9]+|[A-Z]\w*)", lambda m: str(int(m[0]) + 17) if m[0].isdigit()
+                          else "Q" + m[0][::-1].lower(), text)) for i, text in asked.items()]
+    docs = spark.createDataFrame([(i, f"before it {text} after it") for i, text in altered],
+                                 "doc_id long, text string")
+    found = template_matches.judge_contamination(docs, items).where("item_id = doc_id").count()
+    assert found >= 0.9 * len(asked)
+
+
+def test_questions_of_numbers_and_names(spark):
     asks = ["Evaluate 12 + 7 * 31 - 45 / 9 + 8 * 6 - 14 + 22 * 3 - 5 + 17",
             "Ann Bob Eve Tom Kim Lee Max Zoe Ida Jon Pia Uwe Eli"]
     items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
     docs = spark.createDataFrame([
         (1, f"so then 4 Go {asks[0]} 8 9 and more"), (2, f"X 3 Y {asks[1]} Z 5"),
         (3, "Evaluate 13 + 8 * 32 - 46 / 10 + 9 * 7 - 15 + 23 * 4 - 6 + 18"),
-        (4, asks[0].replace("45", "46"))], "doc_id long, text string")
+        (4, asks[0].replace("45", "46")), (5, "Tom Eve Bob Ann Lee Kim Zoe Max Jon Ida Uwe Pia Jo"),
+        (6, "Evaluate 13 - 8 + 32 * 46 + 10 / 9 - 7 * 15 + 23 - 4 + 6 * 18"),
+        (7, "1 - 2 - 3 - 4 - 5 - 6 - 7 - 8 - 9 - 10 - 11 - 12 - 13 - 14")], "doc_id long, text string")
     found = template_matches.find_contaminated(docs, items).collect()
-    assert {(r.doc_id, r.item_id, r.n_matched) for r in found} == {(1, 0, 13), (2, 1, 13)}
+    assert {(r.doc_id, r.item_id, r.n_matched) for r in found} == {
+        (1, 0, 13), (2, 1, 13), (3, 0, 13), (4, 0, 13)}
 
 
 def test_languages_weigh_declared_and_text(spark):
