@@ -141,7 +141,8 @@ def core_estimates(vectors: DataFrame) -> DataFrame:
     estimates, last = written(_factored(start), "mcd-start"), None
     while True:
         near = _distance(vectors.join(estimates, "grp"))
-        limits = near.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("_h"))
+        limits = written(near.groupBy("grp").agg(
+            F.percentile_approx("d2", CORE_SHARE, 1000).alias("_h")), "mcd-limits")
         core = near.join(limits, "grp").where(F.col("d2") <= F.col("_h")).select("grp", *FEATURES)
         following = written(_moments(core), "mcd-step")
         if last is not None:

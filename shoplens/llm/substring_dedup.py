@@ -7,7 +7,8 @@ is already unique drop out before the next round. Two things keep the rounds sma
 
 - In the first round one position per neighbourhood stands for all. It is the one with the
   smallest name, so equal strings agree on it, and if it is unique they are too.
-- In the last round names travel packed, one row per document and bucket of names."""
+- In the last round names travel packed, one row per bucket of names, and a string that a task
+  sees more than once sends its name only once."""
 
 from __future__ import annotations
 
@@ -71,42 +72,84 @@ def open_starts(names: np.ndarray, repeated: np.ndarray, width: int) -> np.ndarr
     return np.flatnonzero(repeated[place] == smallest)
 
 
+def _open_names(text: str, repeated: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the strings of a text that may repeat, and the names of these strings."""
+    half = length // 2
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    repeated = np.sort(np.asarray(repeated, dtype=np.int64).view(np.uint64))
+    starts, names = [], []
+    for low, high in _pieces(len(data), length - 1):
+        halves = polynomial_names(data[low:high], half)
+        second = polynomial_names(data[low + half:high], length - half)
+        here = open_starts(halves, repeated, length - half + 1)
+        starts.append((here + low).astype(np.int32))
+        names.append(mix(mix(halves[here]) + second[here]))
+    return np.concatenate(starts), np.concatenate(names)
+
+
+def packed_names(keys: np.ndarray, starts: np.ndarray, names: np.ndarray,
+                 buckets: int) -> pd.DataFrame:
+    """One row per bucket with the names, starts and documents (``keys``) that belong there.
+
+    A name that occurs here more than once repeats for sure. One of its places then asks for
+    all, so a very common string sends one name from here, not one for each copy. Its places
+    travel without names, in buckets dealt by document."""
+    order = np.argsort(names)
+    same = names[order][1:] == names[order][:-1]
+    later, known = np.zeros((2, len(names)), dtype=bool)
+    later[order[1:][same]] = True
+    known[order[1:][same]] = known[order[:-1][same]] = True
+
+    def rows(which: np.ndarray, bucket: np.ndarray, named: bool) -> pd.DataFrame:
+        which = which[np.argsort(bucket, kind="stable")]
+        bucket = np.sort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        parts = [which[low:high] for low, high in zip(cuts, [*cuts[1:], len(which)])]
+        return pd.DataFrame({
+            "bucket": bucket[cuts].astype(np.int32), "keys": [keys[p].tobytes() for p in parts],
+            "starts": [starts[p].tobytes() for p in parts],
+            "names": [names[p].tobytes() if named else None for p in parts]})
+
+    asking, known = np.flatnonzero(~later), np.flatnonzero(known)
+    return pd.concat([
+        rows(asking, (names[asking] % np.uint64(buckets)).astype(np.int64), True),
+        rows(known, keys[known] % buckets, False)])
+
+
 def _last_round(length: int, buckets: int):
     def run(batches):
-        half = length // 2
+        held, size = [], 0
         for frame in batches:
             for row in frame.itertuples(index=False):
-                data = np.frombuffer(row.text.encode(), dtype=np.uint8)
-                repeated = np.sort(np.asarray(row.repeated, dtype=np.int64).view(np.uint64))
-                starts, names = [], []
-                for low, high in _pieces(len(data), length - 1):
-                    halves = polynomial_names(data[low:high], half)
-                    second = polynomial_names(data[low + half:high], length - half)
-                    here = open_starts(halves, repeated, length - half + 1)
-                    starts.append(here + low)
-                    names.append(mix(mix(halves[here]) + second[here]))
-                starts, names = np.concatenate(starts), np.concatenate(names)
-                bucket = (names % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                parts = [p for p in np.split(order, cuts) if len(p)]
-                yield pd.DataFrame({
-                    "bucket": [int(bucket[p[0]]) for p in parts], "doc_id": row.doc_id,
-                    "steps": [np.diff(starts[p], prepend=0).astype(np.int32).tobytes()
-                              for p in parts],
-                    "names": [names[p].tobytes() for p in parts]})
+                starts, names = _open_names(row.text, row.repeated, length)
+                held.append((np.full(len(starts), row.doc_id, dtype=np.int64), starts, names))
+                size += len(starts)
+                if size >= _NAMES_PER_BUCKET:
+                    yield packed_names(*map(np.concatenate, zip(*held)), buckets)
+                    held, size = [], 0
+        if size:
+            yield packed_names(*map(np.concatenate, zip(*held)), buckets)
     return run
 
 
 def _repeated_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of the names in one bucket, those that occur twice: their starts, per document."""
-    names = [np.frombuffer(x, dtype=np.uint64) for x in rows["names"]]
-    _, which, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
-    again = np.split(times[which] > 1, np.cumsum([len(x) for x in names])[:-1])
-    kept = [(key, np.diff(np.cumsum(np.frombuffer(steps, dtype=np.int32))[flags], prepend=0)
-             .astype(np.int32).tobytes())
-            for key, steps, flags in zip(rows["doc_id"], rows["steps"], again) if flags.any()]
-    return pd.DataFrame(kept, columns=["doc_id", "steps"])
+    """The starts of names that occur twice in one bucket, or are known to repeat, per document."""
+    def joined(values, kind):
+        return np.frombuffer(b"".join(values), dtype=kind)
+
+    asking = rows["names"].notna()
+    _, which, times = np.unique(joined(rows["names"][asking], np.uint64), return_inverse=True,
+                                return_counts=True)
+    again = times[which] > 1
+    keys = np.concatenate([joined(rows["keys"][asking], np.int64)[again],
+                           joined(rows["keys"][~asking], np.int64)])
+    starts = np.concatenate([joined(rows["starts"][asking], np.int32)[again],
+                             joined(rows["starts"][~asking], np.int32)])
+    order = np.argsort(keys, kind="stable")
+    keys, starts = keys[order], starts[order]
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    return pd.DataFrame({"doc_id": keys[np.concatenate([[0], cuts])] if len(keys) else keys,
+                         "starts": [p.tobytes() for p in np.split(starts, cuts) if len(p)]})
 
 
 def _cut(length: int):
@@ -116,7 +159,7 @@ def _cut(length: int):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int32)
             for part in parts:
-                starts = np.cumsum(np.frombuffer(part, dtype=np.int32))
+                starts = np.unique(np.frombuffer(part, dtype=np.int32))
                 change[starts] += 1
                 change[starts + length] -= 1
             gone = np.cumsum(change)[:-1] > 0
@@ -151,17 +194,18 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         _first_round(length), "doc_id long, names array<long>"), "string-samples")
     sampled = sampled.join(later, "doc_id", "left_anti")
     single = sampled.select("doc_id", F.explode("names").alias("name"))
-    shared = single.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    repeated = single.join(shared, "name").groupBy("doc_id").agg(
+    shared = written(single.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
+                     .select("name"), "shared-names")
+    repeated = single.join(shared.hint("merge"), "name").groupBy("doc_id").agg(
         F.collect_set("name").alias("repeated"))
     left = written(long.join(repeated, "doc_id"), "string-candidates")
 
     total = left.agg(F.sum(F.size("repeated"))).first()[0] or 0
     buckets = max(64, total * length // 4 // _NAMES_PER_BUCKET)
     found = (left.mapInPandas(_last_round(length, buckets),
-                              "bucket int, doc_id long, steps binary, names binary")
-             .groupBy("bucket").applyInPandas(_repeated_in_bucket, "doc_id long, steps binary")
-             .groupBy("doc_id").agg(F.collect_list("steps").alias("found")))
+                              "bucket int, keys binary, starts binary, names binary")
+             .groupBy("bucket").applyInPandas(_repeated_in_bucket, "doc_id long, starts binary")
+             .groupBy("doc_id").agg(F.collect_list("starts").alias("found")))
     cut = F.pandas_udf(_cut(length), "n_removed long, n_spans long, kept_sha256 string, "
                                      "removed array<long>")
     changed = (left.select("doc_id", "text").join(found, "doc_id")

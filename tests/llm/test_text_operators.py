@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -116,6 +118,18 @@ def test_repeated_strings_equal_a_count_of_all_strings(docs, texts):
             len(d), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_a_common_string_sends_its_name_once_and_keeps_all_places():
+    keys = np.arange(1000, dtype=np.int64)
+    names = np.where(keys < 900, 7, keys).astype(np.uint64)  # 900 documents share one string
+    rows = substring_dedup.packed_names(keys, np.full(1000, 5, np.int32), names, buckets=8)
+    asking = rows[rows["names"].notna()]
+    assert sum(len(x) for x in asking["names"]) == 8 * 101
+    found = pd.concat([substring_dedup._repeated_in_bucket(part)
+                       for _, part in rows.groupby("bucket")])
+    assert sorted(found["doc_id"]) == list(range(900))
+    assert all(np.frombuffer(x, np.int32).tolist() == [5] for x in found["starts"])
+
+
 def test_repeated_lines_go_from_later_documents_only(docs, texts):
     rows = {r.doc_id: r for r in line_runs.drop_repeated_runs(docs, 50).collect()}
     assert [rows[i].text for i in range(8)] == texts[:8]
