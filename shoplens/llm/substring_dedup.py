@@ -23,7 +23,8 @@ from shoplens.llm.storage import written
 from shoplens.llm.tokens import mix, polynomial_names
 
 _PIECE = 1 << 19
-_NAMES_PER_BUCKET = 2_000_000
+_NAMES_PER_BUCKET = 1_000_000
+_NAMES_PER_ROUND = 1 << 18  # that a task holds before it sends them
 
 
 def _pieces(n: int, overlap: int):
@@ -87,6 +88,16 @@ def _open_names(text: str, repeated: np.ndarray, length: int) -> tuple[np.ndarra
     return np.concatenate(starts), np.concatenate(names)
 
 
+def _steps(values: np.ndarray) -> bytes:
+    """Numbers as steps from one to the next, which are mostly small and compress well."""
+    return np.diff(values, prepend=values.dtype.type(0)).tobytes()
+
+
+def _from_steps(parts: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[
+        np.cumsum(np.frombuffer(part, dtype=kind), dtype=kind) for part in parts]])
+
+
 def packed_names(keys: np.ndarray, starts: np.ndarray, names: np.ndarray,
                  buckets: int) -> pd.DataFrame:
     """One row per bucket with the names, starts and documents (``keys``) that belong there.
@@ -106,8 +117,8 @@ def packed_names(keys: np.ndarray, starts: np.ndarray, names: np.ndarray,
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
         parts = [which[low:high] for low, high in zip(cuts, [*cuts[1:], len(which)])]
         return pd.DataFrame({
-            "bucket": bucket[cuts].astype(np.int32), "keys": [keys[p].tobytes() for p in parts],
-            "starts": [starts[p].tobytes() for p in parts],
+            "bucket": bucket[cuts].astype(np.int32), "keys": [_steps(keys[p]) for p in parts],
+            "starts": [_steps(starts[p]) for p in parts],
             "names": [names[p].tobytes() if named else None for p in parts]})
 
     asking, known = np.flatnonzero(~later), np.flatnonzero(known)
@@ -124,7 +135,7 @@ def _last_round(length: int, buckets: int):
                 starts, names = _open_names(row.text, row.repeated, length)
                 held.append((np.full(len(starts), row.doc_id, dtype=np.int64), starts, names))
                 size += len(starts)
-                if size >= _NAMES_PER_BUCKET:
+                if size >= _NAMES_PER_ROUND:
                     yield packed_names(*map(np.concatenate, zip(*held)), buckets)
                     held, size = [], 0
         if size:
@@ -134,22 +145,24 @@ def _last_round(length: int, buckets: int):
 
 def _repeated_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """The starts of names that occur twice in one bucket, or are known to repeat, per document."""
-    def joined(values, kind):
-        return np.frombuffer(b"".join(values), dtype=kind)
-
     asking = rows["names"].notna()
-    _, which, times = np.unique(joined(rows["names"][asking], np.uint64), return_inverse=True,
-                                return_counts=True)
-    again = times[which] > 1
-    keys = np.concatenate([joined(rows["keys"][asking], np.int64)[again],
-                           joined(rows["keys"][~asking], np.int64)])
-    starts = np.concatenate([joined(rows["starts"][asking], np.int32)[again],
-                             joined(rows["starts"][~asking], np.int32)])
+    names = np.frombuffer(b"".join(rows["names"][asking]), dtype=np.uint64)
+    order = np.argsort(names)
+    same = names[order][1:] == names[order][:-1]
+    again = np.zeros(len(names), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    del names, order, same
+
+    def places(column: str, kind: type) -> np.ndarray:
+        return np.concatenate([_from_steps(rows[column][asking], kind)[again],
+                               _from_steps(rows[column][~asking], kind)])
+
+    keys, starts = places("keys", np.int64), places("starts", np.int32)
     order = np.argsort(keys, kind="stable")
     keys, starts = keys[order], starts[order]
     cuts = np.flatnonzero(np.diff(keys)) + 1
     return pd.DataFrame({"doc_id": keys[np.concatenate([[0], cuts])] if len(keys) else keys,
-                         "starts": [p.tobytes() for p in np.split(starts, cuts) if len(p)]})
+                         "starts": [_steps(p) for p in np.split(starts, cuts) if len(p)]})
 
 
 def _cut(length: int):
@@ -159,7 +172,7 @@ def _cut(length: int):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
             change = np.zeros(len(data) + 1, dtype=np.int32)
             for part in parts:
-                starts = np.unique(np.frombuffer(part, dtype=np.int32))
+                starts = np.unique(np.cumsum(np.frombuffer(part, dtype=np.int32)))
                 change[starts] += 1
                 change[starts + length] -= 1
             gone = np.cumsum(change)[:-1] > 0
