@@ -5,6 +5,7 @@ import csv
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,13 @@ def test_only_one_array_of_objects_is_a_product_file(spark, body, rows):
     from shoplens.sources.landing import parse_product_files
     files = spark.createDataFrame([("p.json", body)], "path string, body string")
     assert parse_product_files(files).count() == rows
+
+
+def test_exploded_lines_do_not_carry_their_file(files_df):
+    """A line that carries its whole file makes memory grow with the square of the file's size."""
+    for lines in (landing.scan_orders_csv(files_df), landing.scan_rejects(files_df)):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        exploded = re.findall(r"Generate posexplode\(.*?\), \[([^\]]*)\], false, \[_pos", plan, re.S)
+        assert exploded
+        for carried in exploded:
+            assert {c.split("#")[0] for c in carried.split(", ")} <= {"src_file", "_header"}
