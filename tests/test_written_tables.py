@@ -78,3 +78,10 @@ def test_prices_and_payments_count_once(spark):
     assert balances(spark, first + others) == {"x": (2, 1, 12.5, 7.0, -5.5), "y": (1, 0, 0.0, 0.0, 0.0)}
     # A second, equal voucher repeats both lines: it is paid again, and no item is added.
     assert balances(spark, 2 * first)["x"] == (2, 2, 12.5, 14.0, 1.5)
+
+
+def test_exports_of_many_rows_are_split_into_files(spark, tmp_path):
+    rows = 2 * exports.ROWS_PER_FILE + 1
+    exports.write_csv(spark.range(rows).coalesce(1), str(tmp_path / "long"))
+    assert len(list((tmp_path / "long").glob("part-*.csv"))) == 3
+    assert exports.read_csv(spark, str(tmp_path / "long"), spark.range(1).schema).count() == rows
