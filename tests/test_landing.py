@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
+from shoplens.plans import landing_jobs
 from shoplens.sources import landing
 from tests.canon import canon_rows
 
@@ -208,11 +209,25 @@ def test_only_one_array_of_objects_is_a_product_file(spark, body, rows):
     assert parse_product_files(files).count() == rows
 
 
+def carried_by_lines(df):
+    """The columns that exploded lines carry. With their whole file among them, memory would grow
+    with the square of the file's size."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exploded = re.findall(r"Generate posexplode\(.*?\), \[([^\]]*)\], false, \[_pos", plan, re.S)
+    assert exploded
+    return {c.split("#")[0] for carried in exploded for c in carried.split(", ")}
+
+
 def test_exploded_lines_do_not_carry_their_file(files_df):
-    """A line that carries its whole file makes memory grow with the square of the file's size."""
     for lines in (landing.scan_orders_csv(files_df), landing.scan_rejects(files_df)):
-        plan = lines._jdf.queryExecution().executedPlan().toString()
-        exploded = re.findall(r"Generate posexplode\(.*?\), \[([^\]]*)\], false, \[_pos", plan, re.S)
-        assert exploded
-        for carried in exploded:
-            assert {c.split("#")[0] for c in carried.split(", ")} <= {"src_file", "_header"}
+        assert carried_by_lines(lines) <= {"src_file", "_header"}
+
+
+@pytest.fixture(scope="module")
+def loaded_lines(spark):
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*ORDER_COLUMNS, "src_file"]))
+
+
+def test_merged_lines_do_not_carry_their_file(files_df, loaded_lines):
+    merged = landing_jobs.current_order_lines(loaded_lines, files_df)
+    assert carried_by_lines(merged) <= {"src_file", "_header"}
