@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
-from shoplens.plans import landing_jobs
+from shoplens.plans import landing_jobs, revisions
 from shoplens.sources import landing
 from tests.canon import canon_rows
 
@@ -231,3 +231,8 @@ def loaded_lines(spark):
 def test_merged_lines_do_not_carry_their_file(files_df, loaded_lines):
     merged = landing_jobs.current_order_lines(loaded_lines, files_df)
     assert carried_by_lines(merged) <= {"src_file", "_header"}
+
+
+def test_compared_versions_do_not_carry_their_file(files_df, loaded_lines):
+    compared = revisions.landing_version_diff(loaded_lines, files_df)
+    assert carried_by_lines(compared) <= {"src_file", "generation", "_header"}
