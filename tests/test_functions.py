@@ -87,3 +87,10 @@ def test_trailing_line_breaks_and_second_sixty_are_not_accepted(spark):
     row = spark.createDataFrame([("155,2\n", "2017-05-10 10:00:60")], "a string, t string").select(
         comma_amount(F.col("a")), read_iso_timestamp(F.col("t"))).first()
     assert tuple(row) == (None, None)
+
+
+def test_order_times_are_taken_apart_once(spark):
+    """Each of the two forms builds its moment in one place, after the text's shape is known."""
+    times = spark.range(1).select(order_ts(F.col("id").cast("string")).alias("at"))
+    plan = times._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_make_timestamp_ntz") == 2
