@@ -16,7 +16,7 @@ from shoplens.plans.landing_jobs import FIRST_LOAD
 from shoplens.plans.sales_tables import repaired_status
 from shoplens.schemas import ORDER_COLUMNS
 from shoplens.session import written_table
-from shoplens.sources.landing import parse_order_files
+from shoplens.sources.landing import parse_order_files, spread_files
 
 
 def order_file_versions(landing: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def order_file_versions(landing: DataFrame) -> DataFrame:
 
 def landed_order_lines(landing: DataFrame) -> DataFrame:
     """The lines of every landed '.csv' version, with its ``generation``."""
-    files = (landing.where(F.col("path").endswith(".csv")).select("path", "generation", "body")
-             .dropDuplicates(["generation"]))
+    files = landing.where(F.col("path").endswith(".csv")).select("path", "generation", "body")
+    files = spread_files(files, "generation").dropDuplicates(["generation"])
     return parse_order_files(files, carry=("generation",)).drop("line_no")
 
 

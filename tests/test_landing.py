@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
 from shoplens.plans import landing_jobs, revisions
-from shoplens.sources import landing
+from shoplens.sources import landing, tables
 from tests.canon import canon_rows
 
 LANDING_SCHEMA = T.StructType([
@@ -236,3 +236,28 @@ def test_merged_lines_do_not_carry_their_file(files_df, loaded_lines):
 def test_compared_versions_do_not_carry_their_file(files_df, loaded_lines):
     compared = revisions.landing_version_diff(loaded_lines, files_df)
     assert carried_by_lines(compared) <= {"src_file", "generation", "_header"}
+
+
+def test_landed_files_are_dealt_out_to_all_tasks(files_df, spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for files in (landing.latest_versions(files_df, ".csv"),
+                  landing.spread_files(files_df, "generation").dropDuplicates(["generation"])):
+        assert files.rdd.getNumPartitions() == tasks
+
+
+def test_paths_of_latest_versions_need_no_bodies(files_df, spark, tmp_path):
+    files_df.write.parquet(str(tmp_path / "landing_files.parquet"))
+    files = tables.read_landing_files(spark, str(tmp_path))
+    assert canon_rows(files.collect()) == canon_rows(files_df.collect())
+    paths = landing.latest_versions(files, ".csv").select("path", "generation")
+    assert "body" not in paths._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_landed_files_are_read_a_few_at_a_time(files_df, spark, tmp_path):
+    files_df.write.parquet(str(tmp_path / "landing_files.parquet"))
+    usual = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    files = tables.read_landing_files(spark, str(tmp_path))
+    plan = files._jdf.queryExecution().optimizedPlan()
+    reader = plan.collectLeaves().head().relation().sparkSession().conf()
+    assert int(reader.get("spark.sql.parquet.columnarReaderBatchSize")) == tables.FILES_PER_BATCH
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == usual
