@@ -24,9 +24,12 @@ ORDER_PATH_PATTERN = r"^orders/([0-9]{4})/([0-9]{1,2})/[^/]+\.csv$"
 
 def current_order_lines(order_lines: DataFrame, landing: DataFrame) -> DataFrame:
     """The loaded order lines with every landed '.csv' path replaced as a whole by its latest
-    version (an empty or header-only version removes the path's rows)."""
+    version (an empty or header-only version removes the path's rows).
+
+    The paths are one short text per file, so they are broadcast and the loaded lines stay in
+    place."""
     latest = latest_versions(landing, ".csv")
-    kept = drop_matching(order_lines, latest.select("path"), "src_file", "path")
+    kept = drop_matching(order_lines, F.broadcast(latest.select("path")), "src_file", "path")
     landed = parse_order_files(latest).drop("line_no")
     return union_by_name(kept.select(*ORDER_COLUMNS, "src_file"), landed)
 

@@ -238,6 +238,18 @@ def test_compared_versions_do_not_carry_their_file(files_df, loaded_lines):
     assert carried_by_lines(compared) <= {"src_file", "generation", "_header"}
 
 
+def test_headers_are_matched_once_per_file(files_df):
+    plan = landing.scan_orders_csv(files_df)._jdf.queryExecution().executedPlan().toString()
+    per_line, per_file = plan.split("Generate posexplode", 1)
+    assert "array_position" in per_file and "array_position" not in per_line
+
+
+def test_loaded_lines_are_not_sorted_to_drop_replaced_files(files_df, loaded_lines):
+    merged = landing_jobs.current_order_lines(loaded_lines, files_df)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+) \[src_file[^\n]*LeftAnti", plan) == ["BroadcastHashJoin"]
+
+
 def test_landed_files_are_dealt_out_to_all_tasks(files_df, spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for files in (landing.latest_versions(files_df, ".csv"),
