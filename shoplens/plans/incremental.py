@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.plans.sales_tables import FACT_COLUMNS, build_fact, dedup_catalog
 from shoplens.schemas import CATALOG_COLUMNS, ORDER_COLUMNS
 from shoplens.session import new_attempt
+from shoplens.sources.tables import read_file_versions
 from shoplens.streaming.ingest import (
     ORDER_ROWS_SCHEMA,
     RECORD_ROWS_SCHEMA,
@@ -83,8 +84,8 @@ def refresh_after_drops(spark: SparkSession, base_lines: DataFrame, base_records
         _log(spark, f"{state_dir}/changes_saved", n, saved)
     changes = f"{state_dir}/changes/commit={n}/attempt={saved}"
 
-    new_csv = spark.read.parquet(f"{changes}/csv")
-    new_json = spark.read.parquet(f"{changes}/json")
+    new_csv = read_file_versions(spark, f"{changes}/csv")
+    new_json = read_file_versions(spark, f"{changes}/json")
     if orders.last_commit() < n:
         orders.commit(n, new_csv, parse_order_versions)
     if records.last_commit() < n:

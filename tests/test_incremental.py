@@ -12,6 +12,7 @@ from shoplens.plans import incremental, landing_jobs, refresh, reports
 from shoplens.plans.sales_tables import build_fact, dedup_catalog
 from shoplens.session import scratch_dir
 from shoplens.sources.landing import scan_rejects
+from shoplens.sources.tables import FILES_PER_BATCH
 from shoplens.streaming import ingest
 from shoplens.streaming.ingest import monthly_counts, months_from_counts
 from shoplens.streaming.reports import stream_report_refresh
@@ -54,6 +55,21 @@ def test_refresh_after_drops_equals_full_rebuild_at_every_step(spark, tables):
     assert canon_rows(again.collect()) == canon_rows(got.collect())
 
 
+def test_saved_drops_are_read_a_few_files_at_a_time(spark, tables, monkeypatch):
+    class Seen(Exception):
+        """Ends the run once the saved files have been read."""
+
+    def commit(store, commit_id, newer, parse):
+        raise Seen(newer)
+
+    monkeypatch.setattr(LandedFileStore, "commit", commit)
+    with pytest.raises(Seen) as seen:
+        incremental.refresh_after_drops(spark, *tables, scratch_dir(spark, "test-incremental"))
+    plan = seen.value.args[0]._jdf.queryExecution().optimizedPlan()
+    reader = plan.collectLeaves().head().relation().sparkSession().conf()
+    assert int(reader.get("spark.sql.parquet.columnarReaderBatchSize")) == FILES_PER_BATCH
+
+
 def test_stream_order_files_matches_batch_merge_after_restart(spark, tables):
     lines, _, landing = tables
     parts = _chunks(landing, 2)
