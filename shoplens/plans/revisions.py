@@ -130,17 +130,20 @@ def landing_version_diff(order_lines: DataFrame, landing: DataFrame) -> DataFram
     keys = ["order_id", "quantity", "line"]
 
     # Each version's lines count as new against the version before and as old against the next.
+    # Versions are one short row per file: broadcast, they leave the lines in place.
     first = versions.where("number = 1").select(F.col("path").alias("src_file"), "generation")
-    loaded = order_lines.join(first, "src_file").withColumn("line", line)
-    landed = landed_order_lines(landing).withColumn("line", line).groupBy("generation", *keys).agg(
-        F.count(F.lit(1)).alias("n"))
     following = versions.where("previous is not null").select(
         F.col("previous").alias("generation"), F.col("generation").alias("next"))
-    compared = (
-        landed.select("generation", *keys, F.col("n").alias("new"), F.lit(0).alias("old"))
-        .unionByName(landed.join(following, "generation").select(
-            F.col("next").alias("generation"), *keys, F.lit(0).alias("new"), F.col("n").alias("old")))
-        .unionByName(loaded.select("generation", *keys, F.lit(0).alias("new"), F.lit(1).alias("old"))))
+    loaded = (order_lines.join(F.broadcast(first), "src_file")
+              .select("generation", "order_id", "quantity", line.alias("line"),
+                      F.lit(0).alias("new"), F.lit(1).alias("old")))
+    uses = F.array(F.struct("generation", F.lit(1).alias("new"), F.lit(0).alias("old")),
+                   F.struct(F.col("next").alias("generation"), F.lit(0).alias("new"),
+                            F.lit(1).alias("old")))
+    landed = (landed_order_lines(landing).join(F.broadcast(following), "generation", "left")
+              .select("order_id", "quantity", line.alias("line"),
+                      F.inline(F.filter(uses, lambda use: use["generation"].isNotNull()))))
+    compared = loaded.unionByName(landed)
 
     equal = F.least("new", "old")
     counts = (compared.groupBy("generation", *keys).agg(F.sum("new").alias("new"), F.sum("old").alias("old"))

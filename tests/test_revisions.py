@@ -1,6 +1,7 @@
 """Figures over time against rebuilding everything at each moment, and hand-made corrections."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -112,3 +113,18 @@ def test_version_diff_counts_repeats_and_keeps_its_laws(spark):
     got = {r["generation"]: tuple(r)[2:] for r in
            revisions.landing_version_diff(lines, landing).collect()}
     assert got == {1: (None, 1, 1, 2, 1), 2: (1, 0, 4, 0, 0), 3: (2, 1, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("compare", [
+    revisions.landing_version_diff,
+])
+def test_loaded_lines_meet_their_versions_in_place(spark, small_root, compare):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        compared = compare(read_order_lines(spark, small_root), read_landing_files(spark, small_root))
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert re.findall(r"(\w+Join) \[src_file", plan) == ["BroadcastHashJoin"]
