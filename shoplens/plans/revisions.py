@@ -43,26 +43,22 @@ def count_changes(order_lines: DataFrame, landing: DataFrame, keys: dict[str, Co
                   first_load: dt.datetime = FIRST_LOAD) -> DataFrame:
     """How the number of current lines changed: ``keys``, ``at`` (a moment) and ``change``.
 
-    ``keys`` are expressions over raw order lines. Lines are counted per file version and key
-    before anything is joined, so what meets the version intervals is small."""
+    ``keys`` are expressions over raw order lines. The versions are one short row per file, so
+    they are broadcast and all lines stay in place until each task has counted its own."""
     versions = order_file_versions(landing)
     names = list(keys)
-
-    def counted(lines: DataFrame, version: str) -> DataFrame:
-        return (lines.select(version, *[c.alias(k) for k, c in keys.items()])
-                .groupBy(version, *names).agg(F.count(F.lit(1)).alias("n")))
-
+    columns = [c.alias(k) for k, c in keys.items()]
     load = F.lit(first_load).cast("timestamp")
     replaced = versions.where("number = 1").select(F.col("path").alias("src_file"),
                                                    F.col("start").alias("end"))
-    loaded = (counted(order_lines, "src_file").join(replaced, "src_file", "left")
-              .select(*names, load.alias("start"), "end", "n"))
-    landed = (counted(landed_order_lines(landing), "generation")
-              .join(versions.select("generation", "start", "end"), "generation")
-              .select(*names, "start", "end", "n"))
+    loaded = (order_lines.join(F.broadcast(replaced), "src_file", "left")
+              .select(*columns, load.alias("start"), "end"))
+    landed = (landed_order_lines(landing)
+              .join(F.broadcast(versions.select("generation", "start", "end")), "generation")
+              .select(*columns, "start", "end"))
     # A version replaced at the moment of its arrival adds and takes away the same.
-    ends = F.array(F.struct(F.greatest("start", load).alias("at"), F.col("n").alias("change")),
-                   F.struct(F.greatest("end", load).alias("at"), (-F.col("n")).alias("change")))
+    ends = F.array(F.struct(F.greatest("start", load).alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.greatest("end", load).alias("at"), F.lit(-1).alias("change")))
     ends = F.filter(ends, lambda x: (x["change"] > 0) | F.col("end").isNotNull())
     return (loaded.unionByName(landed).select(*names, F.inline(ends))
             .groupBy(*names, "at").agg(F.sum("change").alias("change")).where("change != 0"))

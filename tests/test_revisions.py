@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import revisions
 from shoplens.plans.landing_jobs import FIRST_LOAD, current_order_lines
@@ -117,6 +118,7 @@ def test_version_diff_counts_repeats_and_keeps_its_laws(spark):
 
 @pytest.mark.parametrize("compare", [
     revisions.landing_version_diff,
+    lambda lines, landing: revisions.count_changes(lines, landing, {"order_id": F.col("order_id")}),
 ])
 def test_loaded_lines_meet_their_versions_in_place(spark, small_root, compare):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
